@@ -111,7 +111,7 @@ def skew_join(
                 F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
                     F.array(F.lit(0))
                 )
-            ).cast("int"),
+            ),
         )
         .drop("_hot")
     )

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from ..operators.joins import _hinted
 from ..operators.merge import latest_per_key, upsert_latest
 from ..operators.sizing import BROADCAST_ROW_LIMIT
-from ..schema import REPORT_KEY
+from ..schema import REPORT_KEY, SALES_COLUMNS
 from ..sources.tables import sales
 from ..workspace import fresh_dir, path_exists
 
 
+LATEST_FIRST = ["reported_at", "load_id", "sales"]
+
+
 def latest_order() -> list[Column]:
     """Which report of a key is the latest: greatest ``reported_at``, then ``load_id``,
-    then ``sales`` (NULL lowest)."""
-    return [F.col("reported_at"), F.col("load_id"), F.col("sales")]
+    then ``sales``, then the remaining columns in table order (NULL lowest at every
+    step), so the choice is the same on every run."""
+    rest = [c for c in SALES_COLUMNS if c not in LATEST_FIRST and c not in REPORT_KEY]
+    return [F.col(c) for c in LATEST_FIRST + rest]
 
 
 def load_batches(df: DataFrame, period: str = "quarter") -> DataFrame:
@@ -61,13 +66,15 @@ def latest_report_upsert(
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-LATEST_REPORT_UPSERT_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY item_id, outlet_id, week_start
-                               ORDER BY reported_at DESC, load_id DESC, sales DESC NULLS LAST) AS rn
-  FROM outlet_sales)
-WHERE rn = 1
-"""
+LATEST_REPORT_UPSERT_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY item_id, outlet_id, week_start ORDER BY "
+    + ", ".join(
+        f"{c} DESC NULLS LAST"
+        for c in LATEST_FIRST + [c for c in SALES_COLUMNS if c not in LATEST_FIRST and c not in REPORT_KEY]
+    )
+    + ") AS rn FROM outlet_sales) WHERE rn = 1"
+)
 
 
 def latest_reports(df: DataFrame) -> DataFrame:

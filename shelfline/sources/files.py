@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import DECLARED_CSV_SCHEMA
+from ..workspace import fresh_dir, qualified
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -43,13 +44,17 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 
 def read_csv_quarantine(
-    spark: SparkSession, path: str, schema: T.StructType = DECLARED_CSV_SCHEMA
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = DECLARED_CSV_SCHEMA,
+    staging: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: parsed rows, and the raw text of records Spark could not parse.
 
-    The corrupt-record column is filled only for columns a query parses, so the parse is
-    forced over every column before splitting: both outputs are derived from one
-    projection of the full schema.
+    Spark fills the corrupt-record column only for the columns a query parses, and
+    refuses a query over that column alone.  So the full parse is saved once to a
+    Parquet staging folder (``staging``, default a new folder in the shared workspace)
+    and both outputs are read from it: one parse, consistent good/bad split.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     parsed = (
@@ -59,17 +64,19 @@ def read_csv_quarantine(
         .schema(full)
         .csv(path)
     )
-    # Spark refuses a query that references only the corrupt-record column of a raw CSV
-    # scan; checking it together with every parsed column keeps the parse complete.
-    flagged = parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull())
-    good = flagged.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
-    bad = flagged.where(F.col("_bad")).select(F.col(CORRUPT_COLUMN).alias("line"))
+    staging = staging or fresh_dir(spark, "csv_parse")
+    parsed.write.mode("overwrite").parquet(staging)
+    saved = spark.read.parquet(staging)
+    good = saved.where(F.col(CORRUPT_COLUMN).isNull()).select(*[f.name for f in schema.fields])
+    bad = saved.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"))
     return good, bad
 
 
 def _assert_not_reading(df: DataFrame, path: str) -> None:
-    target = path.rstrip("/")
+    spark = df.sparkSession
+    target = qualified(spark, path).rstrip("/")
     for f in df.inputFiles():
+        f = qualified(spark, f)
         if f.startswith(target + "/") or f.rstrip("/") == target:
             raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
 

@@ -74,3 +74,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         if name.endswith(suffix):
             out.append(name)
     return out
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI (scheme and authority filled in)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
