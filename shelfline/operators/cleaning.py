@@ -89,17 +89,15 @@ def deduplicate(
 ) -> DataFrame:
     """One whole row per key (NULL keys compare equal).
 
-    Without ``order_by`` the survivor is any row of the key.  With it, the row with the
+    Without ``order_by`` the survivor is any row of the key (taken whole, as one struct).  With it, the row with the
     smallest ordering value survives; ``order_by`` should be total for a stable result.
     Both forms are hash aggregations with map-side combining, so a hot key costs one
     partial row per task instead of one task holding every copy.
     """
-    if order_by is None:
-        return df.dropDuplicates(list(keys))
     payload = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*payload), F.struct(*order_by)).alias("_row")
-    )
+    row = F.struct(*payload)
+    chosen = F.any_value(row) if order_by is None else F.min_by(row, F.struct(*order_by))
+    picked = df.groupBy(*keys).agg(chosen.alias("_row"))
     return picked.select(*[F.col(k) for k in keys], "_row.*").select(*df.columns)
 
 

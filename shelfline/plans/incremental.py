@@ -28,9 +28,9 @@ def load_batches(df: DataFrame, period: str = "quarter") -> DataFrame:
     """``(load_id, batch)``: each load assigned to the reporting period (``date_trunc``
     unit) of its earliest ``reported_at``, so batches in time order apply loads in the
     order they arrived.  One row per load (partially aggregated)."""
-    return df.groupBy("load_id").agg(
-        F.date_trunc(period, F.min("reported_at")).cast("string").alias("batch")
-    )
+    start = F.date_trunc(period, F.min("reported_at"))
+    # Sortable and safe as a folder name (no colons or blanks).
+    return df.groupBy("load_id").agg(F.date_format(start, "yyyyMMdd'T'HHmmss").alias("batch"))
 
 
 def batches_in_order(df: DataFrame, period: str = "quarter") -> tuple[DataFrame, list[str]]:
