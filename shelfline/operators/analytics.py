@@ -147,3 +147,23 @@ def group_totals(
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(rows_out), F.sum(value).alias(total_out)
     )
+
+
+def summarize(df: DataFrame, aggs: Mapping[str, Column]) -> DataFrame:
+    """One row of whole-table aggregates, e.g. ``{"total": F.sum("sales")}``."""
+    return df.agg(*[expr.alias(name) for name, expr in aggs.items()])
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Mean of non-NULL ``value`` per group (NULL keys form a group)."""
+    return df.groupBy(*keys).agg(F.avg(value).alias(out))
+
+
+def group_count(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
+    """Rows per group (NULL keys form a group)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct combinations of ``cols`` (NULL is a value), e.g. a dimension."""
+    return df.select(*cols).distinct()

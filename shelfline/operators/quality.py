@@ -91,3 +91,8 @@ def repeat_profile(
         F.sum(F.col("_m") - 1).alias("repeated_rows"),
     ]
     return distinct.groupBy(*group_by).agg(*aggs)
+
+
+def quality_check(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """``(rule, violations)`` per rule without removing rows (see :func:`rule_counts`)."""
+    return rule_counts(df, rules)

@@ -56,10 +56,15 @@ def apply_loads_latest(
 
 
 def latest_report_upsert(
-    spark: SparkSession, source_dir: str, target: str | None = None, period: str = "quarter"
+    spark: SparkSession, source_dir: str, target: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Merge the sales reports into a table keyed by (item, outlet, week), load period by
-    load period; returns the final table (one latest row per key)."""
+    load period; returns the final table (one latest row per key).
+
+    ``period`` sets how many loads one merge applies (a ``date_trunc`` unit of their
+    arrival time).  The final table does not depend on it, since the latest report wins
+    whatever the order; a daily feed would merge one ``day`` at a time.
+    """
     df = sales(spark, source_dir)
     target = target or fresh_dir(spark, "latest_reports")
     apply_loads_latest(spark, df, target, period)
@@ -142,7 +147,7 @@ def incremental_load(
 
 
 def incremental_load_resume(
-    spark: SparkSession, source_dir: str, target: str | None = None, period: str = "quarter", first_run_batches: int = 2
+    spark: SparkSession, source_dir: str, target: str | None = None, period: str = "year", first_run_batches: int = 1
 ) -> DataFrame:
     """Load the sales reports incrementally: a first run stops after
     ``first_run_batches`` batches, a second run resumes and finishes.  Returns the target

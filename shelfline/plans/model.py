@@ -1,10 +1,11 @@
 """Weekly sales regression: train on early weeks, persist the model, score later weeks.
 
 Sales scale with the list price and with how strongly an outlet (and an item) sells, so
-the features are the price and per-outlet / per-item sales-to-price ratios learned from
-the training weeks only (target encodings), plus the outlet and item attributes.  A
-gradient-boosted tree ensemble (Spark ML) learns the rest.  Encodings are aggregations
-and joins; training and scoring are distributed Spark ML stages.
+the features are the price, per-outlet and per-item sales-to-price ratios learned from the
+training weeks only (target encodings), their product (the expected sales), and the
+numeric report columns.  A linear regression (Spark ML, normal-equation solver: one
+distributed aggregation pass) weighs them.  Encodings are aggregations and joins;
+training and scoring are distributed Spark ML stages.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from ..operators.joins import attach
 from ..sources.tables import sales
 from ..workspace import fresh_dir
 
-CATEGORICAL = ["outlet_type", "location_tier", "outlet_size", "item_type"]
 NUMERIC = ["price", "outlet_ratio", "item_ratio", "expected", "visibility_f", "weight_f", "opened_year_f"]
 
 
@@ -61,23 +61,15 @@ def featurize(df: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
         .withColumn("weight_f", F.coalesce(known("item_weight"), F.lit(0.0)))
         .withColumn("opened_year_f", F.coalesce(F.col("opened_year").cast("double"), F.lit(0.0)))
     )
-    for c in CATEGORICAL:
-        out = out.withColumn(f"{c}_s", F.coalesce(F.col(c), F.lit("(none)")))
     return out
 
 
-def build_pipeline(seed: int = 7) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"{c}_s", outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL
-    ]
-    assembler = VectorAssembler(
-        inputCols=NUMERIC + [f"{c}_i" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
+def build_pipeline() -> Pipeline:
+    assembler = VectorAssembler(inputCols=NUMERIC, outputCol="features", handleInvalid="keep")
+    regression = LinearRegression(
+        featuresCol="features", labelCol="sales", predictionCol="prediction", solver="normal"
     )
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="sales", predictionCol="prediction",
-        maxIter=30, maxDepth=5, stepSize=0.1, maxBins=64, seed=seed,
-    )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[assembler, regression])
 
 
 def train_and_save(train: DataFrame, model_dir: str) -> None:

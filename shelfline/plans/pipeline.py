@@ -71,3 +71,13 @@ def sales_consolidated_job(
     )
     return attach_metrics(out, JobMetrics(metrics))
 
+
+
+def sales_pipeline(
+    spark: SparkSession, source: str, target: str, as_of: _dt.date | str = _dt.date(2026, 1, 1)
+) -> tuple[DataFrame, dict]:
+    """The consolidated job over the tables stored in ``source``, publishing under
+    ``target``: ``(published rows, metrics)``."""
+    return consolidated(
+        spark, sales(spark, source), read_table(spark, source, "tier_factors"), target, as_of
+    )

@@ -139,3 +139,34 @@ def read_pruned(spark: SparkSession, path: str, predicate: Column | str) -> Data
     on partition columns prunes whole folders before any file is opened."""
     df = spark.read.parquet(path)
     return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+_TYPE_NAMES = {
+    T.StringType: "string",
+    T.DoubleType: "double",
+    T.IntegerType: "int",
+    T.LongType: "bigint",
+    T.BooleanType: "boolean",
+    T.DateType: "date",
+    T.TimestampType: "timestamp",
+}
+
+
+def _type_name(dt: T.DataType) -> str:
+    return _TYPE_NAMES.get(type(dt), dt.simpleString())
+
+
+def validate_schema(spark: SparkSession, path: str, expected: T.StructType = DECLARED_CSV_SCHEMA) -> DataFrame:
+    """Compare the inferred schema of CSV files with ``expected``, one row per column name
+    in either: ``(column_name, expected_type, actual_type, status)`` where status is ok,
+    missing, unexpected or type_mismatch.  Inference is one distributed scan."""
+    actual = {f.name: _type_name(f.dataType) for f in read_csv_inferred(spark, path).schema.fields}
+    wanted = {f.name: _type_name(f.dataType) for f in expected.fields}
+    rows = []
+    for name in list(wanted) + [n for n in actual if n not in wanted]:
+        e, a = wanted.get(name), actual.get(name)
+        status = "missing" if a is None else "unexpected" if e is None else "type_mismatch" if e != a else "ok"
+        rows.append((name, e, a, status))
+    return spark.createDataFrame(
+        rows, "column_name string, expected_type string, actual_type string, status string"
+    )

@@ -231,3 +231,22 @@ def test_empty_tables(spark):
     assert cleaning.impute_by_key(empty, "v", "k").count() == 0
     assert os.path.sep
     assert math.isfinite(1.0)
+
+
+def test_validate_csv_file_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    path = tmp_path / "v.csv"
+    path.write_text("a,b,extra\n1,x,2.5\n2,y,3.5\n")
+    expected = T.StructType.fromDDL("a int, b double, c string")
+    got = {r.column_name: r.status for r in files.validate_schema(spark, str(path), expected).collect()}
+    assert got == {"a": "ok", "b": "type_mismatch", "c": "missing", "extra": "unexpected"}
+
+
+def test_small_aggregates(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0)], "k string, v double")
+    assert analytics.summarize(df, {"t": F.sum("v")}).first().t == 9.0
+    assert {r.k: r.m for r in analytics.group_mean(df, ["k"], "v", "m").collect()} == {"a": 2.0, None: 5.0}
+    assert {r.k: r["count"] for r in analytics.group_count(df, ["k"]).collect()} == {"a": 2, None: 1}
+    assert analytics.distinct_values(df, ["k"]).count() == 2
+    assert quality.quality_check(df, {"neg": F.col("v") < 0}).first().violations == 0
