@@ -32,7 +32,8 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
 
     The folder is the shared ``spark.checkpoint.dir`` (see :mod:`shelfline.workspace`);
     the returned DataFrame reads the saved copy, so a lost executor does not force the
-    whole upstream plan to rerun.
+    whole upstream plan to rerun.  Spark writes the files in a second job that reuses
+    the first job's shuffle output, so only the last stage runs twice.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

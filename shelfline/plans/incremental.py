@@ -38,7 +38,8 @@ def batches_in_order(df: DataFrame, period: str = "quarter") -> tuple[DataFrame,
 
     The list of batch names has one entry per reporting period, so it is small.
     """
-    tags = load_batches(df, period)
+    # One row per load: kept in memory so each batch's filter does not re-aggregate.
+    tags = load_batches(df, period).persist()
     tagged = df.join(_hinted(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner").select(*df.columns, "batch")
     names = sorted(r[0] for r in tags.select("batch").distinct().collect())
     return tagged, names

@@ -91,16 +91,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], dynamic: bool = False) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: list[str], dynamic: bool = False, rebalance: bool = True
+) -> None:
     """Write Parquet with one folder per value of ``by``.
 
     Static mode (default) replaces the whole dataset, dropping partitions absent from
     ``df``; dynamic mode replaces only the partitions ``df`` contains.  The mode is a
-    writer option, so the session's settings are left alone.  Rows are clustered by the
-    partition columns first so each task writes few files.
+    writer option, so the session's settings are left alone.
+
+    With ``rebalance`` rows are first clustered by the partition columns with Spark's
+    rebalance hint: each folder is written by few tasks instead of every task writing a
+    small file into every folder, and adaptive execution splits a value holding a large
+    share of the rows into several advisory-sized tasks, so a hot value does not become
+    one huge task.
     """
     _assert_not_reading(df, path)
     mode = "dynamic" if dynamic else "static"
+    if rebalance:
+        df = df.hint("rebalance", *by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)

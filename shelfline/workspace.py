@@ -82,3 +82,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(hpath).toString()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging); never call it on a path that
+    came from an argument, a setting or the data."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
