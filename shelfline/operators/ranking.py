@@ -2,17 +2,21 @@
 
 A plain ``Window.partitionBy(group)`` sends every row of a group to a single task; with a
 handful of groups (or one group holding a third of the table) that task does all the
-sorting.  :func:`rank_within` instead cuts each group into contiguous ranges of the
+sorting.  :func:`rank_within` instead cuts each large group into contiguous ranges of the
 ordering value, using approximate quantiles of that value as range boundaries:
 
-1. one aggregation computes, per group, ``splits - 1`` quantile boundaries of the value
-   (a small table: groups x splits doubles; adaptive execution broadcasts it when small);
-2. every row gets the index of its range; equal values always share a range, so ties are
-   never cut;
-3. a window partitioned by (group, range) ranks rows inside their range - one shuffle of
-   the data, spread over ``groups x splits`` tasks;
-4. a count per (group, range) gives each range's offset inside its group (a running sum
-   over a table of groups x splits rows), which is added to the local rank.
+1. a partially aggregated count per group finds the *large* groups, those holding more
+   than ``1 / splits`` of all rows; at most ``splits`` groups can qualify;
+2. one aggregation over the rows of large groups computes ``splits - 1`` quantile
+   boundaries of the value per large group: a table of at most ``splits x splits``
+   doubles, bounded by construction and broadcast;
+3. every row gets the index of its range (small groups keep a single range); equal
+   values always share a range, so ties are never cut;
+4. a window partitioned by (group, range) ranks rows inside their range - one shuffle of
+   the data, and no task holds more than about ``1 / splits`` of it;
+5. a count per (group, range) gives each range's offset inside its group (a running sum
+   per group), which is added to the local rank.  The offsets join uses the window's
+   own partitioning, so the ranked rows are not shuffled again.
 
 The result is exact: the same ``rank`` (ties share a rank and leave gaps) or
 ``row_number`` (ties numbered in a deterministic order) as the plain window.
@@ -64,10 +68,14 @@ def rank_within(
     if splits > 1:
         probs = [i / splits for i in range(1, splits)]
         finite = F.when(~F.isnan(v), v)
-        bounds = df.groupBy(*keys).agg(
+        total = df.select(F.count(F.lit(1))).scalar()
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        large = sizes.where(F.col("_rows") > total / F.lit(splits)).select(*keys)
+        large_rows = attach(df.select(*keys, value), F.broadcast(large.withColumn("_large", F.lit(True))), keys, "inner")
+        bounds = large_rows.groupBy(*keys).agg(
             F.percentile_approx(finite, probs, accuracy).alias("_bounds")
         )
-        with_bounds = attach(df, bounds, keys, how="left")
+        with_bounds = attach(df, F.broadcast(bounds), keys, how="left")
         if descending:
             pos = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
         else:

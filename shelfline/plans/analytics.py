@@ -156,10 +156,9 @@ def outlet_performance_summary(spark: SparkSession, source_dir: str) -> DataFram
         F.avg("sales").alias("avg_sales"),
         F.count_distinct("item_id").alias("distinct_items"),
     )
-    # One row per outlet: small enough for an ordinary window per outlet type.
-    return ranking.window_rank(
-        per_outlet, ["outlet_type"], [F.col("total_sales").desc_nulls_last()], "type_rank", "rank"
-    )
+    # One row per outlet, but outlets grow with the data while outlet types do not:
+    # rank with the range-split ranking rather than one task per outlet type.
+    return ranking.rank_within(per_outlet, ["outlet_type"], "total_sales", "type_rank", method="rank")
 
 
 OUTLET_PERFORMANCE_SUMMARY_SQL = """
