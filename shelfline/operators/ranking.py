@@ -31,6 +31,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .joins import attach
+from .layout import checkpoint_table
 
 
 def _default_splits(spark: SparkSession) -> int:
@@ -46,6 +47,7 @@ def rank_within(
     descending: bool = True,
     splits: int | None = None,
     accuracy: int | None = None,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add ``out``: the position of each row within its group of ``keys`` by ``value``.
 
@@ -53,11 +55,19 @@ def rank_within(
     ascending order puts NULL first and NaN last (Spark's own conventions).  ``method`` is
     ``"rank"`` (1 + rows strictly before; ties share) or ``"row_number"`` (1..n, ties broken
     by the remaining columns so reruns agree).  NULL keys form one group.
+
+    The input is read in more than one pass, so it must give the same rows each time it
+    is evaluated.  A table scan and row-wise expressions do; floating-point sums of an
+    aggregation may not (partial sums merge in arrival order).  Pass
+    ``materialize_input=True`` for such inputs: they are checkpointed to the shared
+    checkpoint folder first.
     """
     if method not in ("rank", "row_number"):
         raise ValueError("method must be 'rank' or 'row_number'")
     keys = list(keys)
     spark = df.sparkSession
+    if materialize_input:
+        df = checkpoint_table(df)
     splits = splits or _default_splits(spark)
     accuracy = accuracy or max(10_000, 20 * splits)
     v = F.col(value).cast("double")

@@ -157,8 +157,12 @@ def outlet_performance_summary(spark: SparkSession, source_dir: str) -> DataFram
         F.count_distinct("item_id").alias("distinct_items"),
     )
     # One row per outlet, but outlets grow with the data while outlet types do not:
-    # rank with the range-split ranking rather than one task per outlet type.
-    return ranking.rank_within(per_outlet, ["outlet_type"], "total_sales", "type_rank", method="rank")
+    # rank with the range-split ranking rather than one task per outlet type.  The
+    # totals are floating-point sums, so the per-outlet table is materialised once and
+    # every ranking pass sees the same values.
+    return ranking.rank_within(
+        per_outlet, ["outlet_type"], "total_sales", "type_rank", method="rank", materialize_input=True
+    )
 
 
 OUTLET_PERFORMANCE_SUMMARY_SQL = """
