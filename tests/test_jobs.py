@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.plans import analytics, cleaning, features, incremental, model, pipeline, profiling, storage
+from shelfline.plans import analytics, cleaning, consolidated, features, incremental, model, profiling, storage
 from shelfline.schema import SALES_COLUMNS
 from shelfline.sources.tables import sales
 from tests.compare import assert_same_rows
@@ -136,7 +136,7 @@ def test_regression_beats_baseline(spark, sf001):
 
 
 def test_consolidated_job(spark, odd, tmp_path):
-    out = pipeline.sales_consolidated_job(spark, odd, target=str(tmp_path / "job"))
+    out = consolidated.sales_consolidated_job(spark, odd, target=str(tmp_path / "job"))
     metrics = out.job_metrics.get()
     src = sales(spark, odd)
     assert out.columns == SALES_COLUMNS + ["outlet_age", "salt_key", "rank", "location_factor"]
@@ -156,7 +156,7 @@ def test_consolidated_job(spark, odd, tmp_path):
         items.sort()
         assert [x for x, _ in items] == list(range(1, len(items) + 1))
         assert [k for _, k in items] == sorted(k for _, k in items)
-    again = pipeline.sales_consolidated_job(spark, odd, target=str(tmp_path / "job2")).collect()
+    again = consolidated.sales_consolidated_job(spark, odd, target=str(tmp_path / "job2")).collect()
     assert_same_rows(again, rows)
 
 

@@ -166,6 +166,7 @@ def test_dirty_csv_quarantine(spark, tmp_path):
 
 def test_typed_and_inferred_csv_files(spark, tmp_path):
     path = tmp_path / "c.csv"
+    # Made up for the test: a leading-zero number that inference reads as an integer.
     path.write_text("a,b\n007,x\n8,y\n")
     typed = files.read_csv_typed(spark, str(path), schema=__import__("pyspark.sql.types", fromlist=["x"]).StructType.fromDDL("a string, b string"))
     assert [r.a for r in typed.collect()] == ["007", "8"]
@@ -237,6 +238,7 @@ def test_validate_csv_file_schema(spark, tmp_path):
     from pyspark.sql import types as T
 
     path = tmp_path / "v.csv"
+    # Made up for the test: a file with a drifted header and a mistyped column.
     path.write_text("a,b,extra\n1,x,2.5\n2,y,3.5\n")
     expected = T.StructType.fromDDL("a int, b double, c string")
     got = {r.column_name: r.status for r in files.validate_schema(spark, str(path), expected).collect()}
