@@ -36,10 +36,12 @@ def cached_item_type_counts(spark: SparkSession, source_dir: str, target: str |
 
     The table is persisted and materialised once; the counts are computed from that copy
     and saved, and the copy is released before returning.  The result reads the saved
-    counts, so it no longer depends on the released cache.
+    counts, so it no longer depends on the released cache.  Only the column the later
+    work reads is materialised: caching unused columns would take executor memory and
+    disk in proportion to the whole table.
     """
     target = target or fresh_dir(spark, "item_type_counts")
-    with cached(sales(spark, source_dir)) as df:
+    with cached(sales(spark, source_dir).select("item_type")) as df:
         df.groupBy("item_type").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

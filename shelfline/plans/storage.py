@@ -66,7 +66,10 @@ def dynamic_partition_overwrite(
     cutoff = cutoff if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff))
     df = sales(spark, source_dir)
     target = target or fresh_dir(spark, "sales_by_week")
-    arrived = F.col("reported_at") < F.lit(cutoff)
+    # Report times carry no time zone; compare with the cutoff as a wall-clock time so
+    # the session's time zone cannot shift it.
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    arrived = F.col("reported_at").cast("timestamp_ntz") < limit
     files.write_partitioned(df.where(arrived), target, ["week_start"])
 
     touched = df.where(~arrived).select("week_start").distinct()
