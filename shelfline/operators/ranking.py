@@ -8,15 +8,18 @@ ordering value, using approximate quantiles of that value as range boundaries:
 1. a partially aggregated count per group finds the *large* groups, those holding more
    than ``1 / splits`` of all rows; at most ``splits`` groups can qualify;
 2. one aggregation over the rows of large groups computes ``splits - 1`` quantile
-   boundaries of the value per large group: a table of at most ``splits x splits``
-   doubles, bounded by construction and broadcast;
-3. every row gets the index of its range (small groups keep a single range); equal
-   values always share a range, so ties are never cut;
-4. a window partitioned by (group, range) ranks rows inside their range - one shuffle of
-   the data, and no task holds more than about ``1 / splits`` of it;
-5. a count per (group, range) gives each range's offset inside its group (a running sum
-   per group), which is added to the local rank.  The offsets join uses the window's
-   own partitioning, so the ranked rows are not shuffled again.
+   boundaries of the value per large group, and its NULL and NaN counts: a table of at
+   most ``splits x splits`` doubles, bounded by construction and broadcast;
+3. every row gets the index of its range (small groups keep a single range).  A value
+   that ``k`` boundaries equal holds about ``k / splits`` of its group and always closes
+   its range; its rows, and the rows of the NULL and NaN ranges, are spread by a row hash
+   over several *tie buckets* that follow the untied rows of the range;
+4. a window partitioned by (group, range, tie bucket) ranks rows inside their cell - one
+   shuffle of the data, and no task holds much more than ``1 / splits`` of it;
+5. a count per cell gives each cell's offset inside its group (a running sum per
+   group), which is added to the local position; tied rows all take the offset of their
+   value's first bucket, so ``rank`` is exact.  The offsets join uses the window's own
+   partitioning, so the ranked rows are not shuffled again.
 
 The result is exact: the same ``rank`` (ties share a rank and leave gaps) or
 ``row_number`` (ties numbered in a deterministic order) as the plain window.
@@ -65,45 +68,16 @@ def rank_within(
     if method not in ("rank", "row_number"):
         raise ValueError("method must be 'rank' or 'row_number'")
     keys = list(keys)
-    spark = df.sparkSession
     if materialize_input:
         df = checkpoint_table(df)
-    splits = splits or _default_splits(spark)
-    accuracy = accuracy or max(10_000, 20 * splits)
-    v = F.col(value).cast("double")
-
-    # Ranges of ordinary values are numbered 1..splits in the chosen direction; NaN and
-    # NULL get their own range at the front or back.
-    nan_sub, null_sub = (0, splits + 1) if descending else (splits + 1, 0)
-    if splits > 1:
-        probs = [i / splits for i in range(1, splits)]
-        finite = F.when(~F.isnan(v), v)
-        total = df.select(F.count(F.lit(1))).scalar()
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-        large = sizes.where(F.col("_rows") > total / F.lit(splits)).select(*keys)
-        large_rows = attach(df.select(*keys, value), F.broadcast(large.withColumn("_large", F.lit(True))), keys, "inner")
-        bounds = large_rows.groupBy(*keys).agg(
-            F.percentile_approx(finite, probs, accuracy).alias("_bounds")
-        )
-        with_bounds = attach(df, F.broadcast(bounds), keys, how="left")
-        if descending:
-            pos = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
-        else:
-            pos = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
-        ranged = F.coalesce(pos, F.lit(0)) + 1
-    else:
-        with_bounds = df.withColumn("_bounds", F.lit(None))
-        ranged = F.lit(1)
-    subbed = with_bounds.withColumn(
-        "_sub", F.when(v.isNull(), null_sub).when(F.isnan(v), nan_sub).otherwise(ranged)
-    ).drop("_bounds")
+    subbed = range_buckets(df, keys, value, descending, splits, accuracy)
 
     # The group is carried as one never-NULL struct, so NULL keys form one group and the
     # offsets join below uses plain equality on exactly the window's partitioning
     # columns: the ranked rows are not shuffled a second time.
     subbed = subbed.withColumn("_g", F.struct(*[F.col(k) for k in keys]))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    w = Window.partitionBy("_g", "_sub")
+    w = Window.partitionBy("_g", "_sub", "_tie")
     if method == "rank":
         local = F.rank().over(w.orderBy(order))
     else:
@@ -111,22 +85,99 @@ def rank_within(
         local = F.row_number().over(w.orderBy(order, *ties))
     ranked = subbed.withColumn("_local", local)
 
-    sizes = subbed.groupBy("_g", "_sub").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_g").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
+    counts = subbed.groupBy("_g", "_sub", "_tie").agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy("_g").orderBy("_sub", "_tie").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # Rows of a tied value all rank 1 + the rows before its first bucket.
+    first_tied = F.min(F.when(F.col("_tie") > 0, F.col("_offset"))).over(Window.partitionBy("_g", "_sub"))
+    offsets = offsets.select(
         F.col("_g").alias("_og"),
         F.col("_sub").alias("_osub"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.col("_tie").alias("_otie"),
+        "_offset",
+        first_tied.alias("_tied_offset"),
     )
     joined = ranked.join(
         offsets,
-        on=(ranked["_g"] == offsets["_og"]) & (ranked["_sub"] == offsets["_osub"]),
+        on=(ranked["_g"] == offsets["_og"])
+        & (ranked["_sub"] == offsets["_osub"])
+        & (ranked["_tie"] == offsets["_otie"]),
         how="inner",
     )
-    return joined.select(
-        *[ranked[c] for c in df.columns],
-        (offsets["_offset"] + ranked["_local"]).cast("int").alias(out),
+    if method == "rank":
+        position = F.when(
+            ranked["_tie"] > 0, offsets["_tied_offset"] + 1
+        ).otherwise(offsets["_offset"] + ranked["_local"])
+    else:
+        position = offsets["_offset"] + ranked["_local"]
+    return joined.select(*[ranked[c] for c in df.columns], position.cast("int").alias(out))
+
+
+def range_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    descending: bool = True,
+    splits: int | None = None,
+    accuracy: int | None = None,
+) -> DataFrame:
+    """``df`` with ``_sub`` (value range within the group) and ``_tie`` (tie bucket) added.
+
+    Ordering rows by (group, ``_sub``, ``_tie``, value) gives the ranking order, and no
+    (group, ``_sub``, ``_tie``) cell holds much more than ``1 / splits`` of the rows:
+    large groups are cut at approximate quantiles, and a value shared by many rows (one
+    that several boundaries equal, or NULL, or NaN) is spread over several tie buckets.
+    """
+    keys = list(keys)
+    splits = splits or _default_splits(df.sparkSession)
+    accuracy = accuracy or max(10_000, 20 * splits)
+    v = F.col(value).cast("double")
+    # Ranges of ordinary values are numbered 1..splits in the chosen direction; NaN and
+    # NULL get their own range at the front or back.
+    nan_sub, null_sub = (0, splits + 1) if descending else (splits + 1, 0)
+    before_v = (lambda b: b > v) if descending else (lambda b: b < v)
+    if splits > 1:
+        probs = [i / splits for i in range(1, splits)]
+        finite = F.when(~F.isnan(v), v)
+        total = df.select(F.count(F.lit(1))).scalar()
+        per_task = F.greatest(total / F.lit(splits), F.lit(1.0))
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        large = sizes.where(F.col("_rows") > total / F.lit(splits)).select(*keys)
+        large_rows = attach(
+            df.select(*keys, value), F.broadcast(large.withColumn("_large", F.lit(True))), keys, "inner"
+        )
+        bounds = large_rows.groupBy(*keys).agg(
+            F.percentile_approx(finite, probs, accuracy).alias("_bounds"),
+            F.count_if(v.isNull()).alias("_nulls"),
+            F.count_if(F.isnan(v)).alias("_nans"),
+        )
+        with_bounds = attach(df, F.broadcast(bounds), keys, how="left")
+        pos = F.coalesce(F.size(F.filter(F.col("_bounds"), before_v)), F.lit(0))
+        # A value that k boundaries equal holds about k / splits of its group; it is the
+        # last value of its range, and its rows are spread over k tie buckets.
+        equal = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b == v)), F.lit(0))
+        null_buckets = F.greatest(F.ceil(F.coalesce(F.col("_nulls"), F.lit(0)) / per_task), F.lit(1))
+        nan_buckets = F.greatest(F.ceil(F.coalesce(F.col("_nans"), F.lit(0)) / per_task), F.lit(1))
+    else:
+        with_bounds = df
+        pos = F.lit(0)
+        equal = F.lit(0)
+        null_buckets = nan_buckets = F.lit(1)
+
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 30))
+    sub = F.when(v.isNull(), null_sub).when(F.isnan(v), nan_sub).otherwise(pos + 1)
+    # Bucket 0 holds untied rows; buckets 1.. hold rows of one tied value (all of a NULL
+    # or NaN range, or the hot value closing a range), which follow bucket 0 in order.
+    bucket = (
+        F.when(v.isNull(), 1 + F.pmod(spread, null_buckets))
+        .when(F.isnan(v), 1 + F.pmod(spread, nan_buckets))
+        .when(equal > 0, 1 + F.pmod(spread, equal))
+        .otherwise(0)
     )
+    cols = [c for c in with_bounds.columns if c in df.columns]
+    return with_bounds.select(*cols, sub.alias("_sub"), bucket.cast("long").alias("_tie"))
 
 
 def window_rank(

@@ -59,3 +59,16 @@ def test_hot_group_is_split_over_ranges(spark):
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert "percentile_approx" in plan
     assert ranked.count() == 2000
+
+
+def test_hot_value_and_nulls_are_spread(spark):
+    # A third of the rows share one value and a third are NULL, all in one group.
+    rows = [(i, "g", 7.0 if i % 3 == 0 else None if i % 3 == 1 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, g string, v double")
+    cells = ranking.range_buckets(df, ["g"], "v", splits=8).groupBy("g", "_sub", "_tie").count()
+    assert max(r["count"] for r in cells.collect()) <= 2 * 3000 / 8
+    plain = {r.id: r.r for r in df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))).collect()}
+    split = {r.id: r.r for r in ranking.rank_within(df, ["g"], "v", "r", "rank", splits=8).collect()}
+    assert split == plain
+    numbers = sorted(r.r for r in ranking.rank_within(df, ["g"], "v", "r", "row_number", splits=8).collect())
+    assert numbers == list(range(1, 3001))
