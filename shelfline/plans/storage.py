@@ -50,31 +50,40 @@ def outlet_type_partitioned_publish(
 OUTLET_TYPE_PARTITIONED_PUBLISH_SQL = SALES_ROWS_SQL
 
 
+def _before(cutoff: _dt.datetime):
+    # Report times carry no time zone; compare with the cutoff as a wall-clock time so
+    # the session's time zone cannot shift it.
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.col("reported_at").cast("timestamp_ntz") < limit
+
+
+def write_arrived_weeks(df: DataFrame, target: str, cutoff: _dt.datetime) -> None:
+    """Run 1: write the reports that arrived before ``cutoff``, partitioned by week."""
+    files.write_partitioned(df.where(_before(cutoff)), target, ["week_start"])
+
+
+def rewrite_touched_weeks(df: DataFrame, target: str, cutoff: _dt.datetime) -> None:
+    """Run 2: replace, with dynamic partition overwrite, only the weeks of the reports
+    arriving from ``cutoff`` on, each with all of that week's rows."""
+    touched = df.where(~_before(cutoff)).select("week_start").distinct()
+    rewrite = df.join(_hinted(touched, BROADCAST_ROW_LIMIT), on="week_start", how="left_semi")
+    files.write_partitioned(rewrite.select(*df.columns), target, ["week_start"], dynamic=True)
+
+
 def dynamic_partition_overwrite(
     spark: SparkSession,
     source_dir: str,
     cutoff: _dt.datetime | str = _dt.datetime(2024, 7, 1),
     target: str | None = None,
 ) -> DataFrame:
-    """Two runs against a week-partitioned target.
-
-    Run 1 writes the reports that arrived before ``cutoff``.  Run 2 rewrites, with
-    dynamic partition overwrite, only the weeks touched by reports arriving from
-    ``cutoff`` on, each with all of that week's rows; other weeks are left untouched.
-    Returns the target read back after run 2.
-    """
+    """Two runs against a week-partitioned target: run 1 writes the reports that arrived
+    before ``cutoff``; run 2 rewrites only the weeks touched by later reports, leaving
+    every other week's folder untouched.  Returns the target read back after run 2."""
     cutoff = cutoff if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff))
     df = sales(spark, source_dir)
     target = target or fresh_dir(spark, "sales_by_week")
-    # Report times carry no time zone; compare with the cutoff as a wall-clock time so
-    # the session's time zone cannot shift it.
-    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    arrived = F.col("reported_at").cast("timestamp_ntz") < limit
-    files.write_partitioned(df.where(arrived), target, ["week_start"])
-
-    touched = df.where(~arrived).select("week_start").distinct()
-    rewrite = df.join(_hinted(touched, BROADCAST_ROW_LIMIT), on="week_start", how="left_semi")
-    files.write_partitioned(rewrite.select(*df.columns), target, ["week_start"], dynamic=True)
+    write_arrived_weeks(df, target, cutoff)
+    rewrite_touched_weeks(df, target, cutoff)
     return _read_back(spark, df, target)
 
 
@@ -146,9 +155,12 @@ def history_dataset(spark: SparkSession, source_dir: str, target: str | None = N
 
 
 def sales_history_union(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Both sales generations read as one dataset under the union of their columns."""
+    """Both sales generations read as one dataset under the union of their columns
+    (current columns first, then those only the archive has)."""
     folder = history_dataset(spark, source_dir, target)
-    return files.read_parquet_merged(spark, folder)
+    merged = files.read_parquet_merged(spark, folder)
+    current = sales(spark, source_dir).columns
+    return merged.select(*current, *[c for c in merged.columns if c not in current])
 
 
 SALES_HISTORY_UNION_SQL = """

@@ -190,3 +190,54 @@ def test_zero_visibility_metric(spark, odd):
 def test_partition_resize_reports_count(spark, sf0001):
     assert storage.partition_resize(spark, sf0001).job_metrics.get()["partitions"] == 10
     assert storage.partition_resize(spark, sf0001, n=1, shuffle=False).job_metrics.get()["partitions"] == 1
+
+
+def test_dynamic_overwrite_leaves_other_weeks_alone(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from shelfline.workspace import list_files
+
+    df = sales(spark, sf0001)
+    target = str(tmp_path / "weeks")
+    cutoff = dt.datetime(2024, 7, 1)
+    storage.write_arrived_weeks(df, target, cutoff)
+    before = set(list_files(spark, target, ".parquet"))
+    touched = {
+        str(r.week_start)
+        for r in df.where(F.col("reported_at") >= F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
+        .select("week_start").distinct().collect()
+    }
+    storage.rewrite_touched_weeks(df, target, cutoff)
+    after = set(list_files(spark, target, ".parquet"))
+
+    def week(path):
+        return path.split("week_start=")[1].split("/")[0]
+
+    untouched_before = {p for p in before if week(p) not in touched}
+    assert untouched_before and untouched_before <= after
+    assert all(p not in before for p in after if week(p) in touched)
+    back = spark.read.schema(df.schema).parquet(target).select(*df.columns)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_compacted_write_uses_the_fewest_files(spark, sf001, tmp_path):
+    from shelfline.workspace import list_files
+
+    target = str(tmp_path / "compact")
+    out = storage.compacted_parquet_write(spark, sf001, target=target)
+    assert out.count() == sales(spark, sf001).count()
+    assert len(list_files(spark, target, ".parquet")) == 1
+
+
+def test_checkpointed_count_reads_the_checkpoint(spark, sf0001):
+    df = storage.checkpointed_sales_count(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "outlet_sales.parquet" not in plan and "ExistingRDD" in plan
+    assert df.first().rows == sales(spark, sf0001).count()
+
+
+def test_cached_counts_release_the_cache(spark, sf0001):
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = analytics.cached_item_type_counts(spark, sf0001).collect()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+    assert sum(r["count"] for r in rows) == sales(spark, sf0001).count()
