@@ -39,7 +39,7 @@ def test_row_numbers_follow_sales_order(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_top5_matches_reference_positions(spark, request, folder):
+def test_top5_matches_duckdb_positions(spark, request, folder):
     source = request.getfixturevalue(folder)
     got = [(r.outlet_id, r.rn, r.sales) for r in analytics.outlet_top5_rows(spark, source).collect()]
     expected = duck(source).sql(
