@@ -92,9 +92,10 @@ class LoadLog:
     """Durable record of committed batches of an append-only target.
 
     Layout under ``target``: ``data/batch=<name>/`` holds a batch's rows; ``commits/``
-    holds one Parquet record per committed batch.  A batch is visible only once its
-    commit record exists.  Rewriting a batch's folder replaces any half-written output of
-    an earlier, interrupted attempt, so a batch is never visible twice.
+    holds, per committed batch, one Parquet file listing its loads (``batch``,
+    ``load_id``), written in a single job after the data.  A batch is visible only once
+    its commit file exists.  Rewriting a batch's folder replaces any half-written output
+    of an earlier, interrupted attempt, so a load is never visible twice.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -103,16 +104,32 @@ class LoadLog:
         self.data = f"{self.target}/data"
         self.commits = f"{self.target}/commits"
 
-    def committed(self) -> set[str]:
+    def _records(self) -> DataFrame | None:
         if not path_exists(self.spark, self.commits):
+            return None
+        return self.spark.read.parquet(self.commits)
+
+    def committed(self) -> set[str]:
+        """Names of committed batches (one per reporting period: a short list)."""
+        records = self._records()
+        if records is None:
             return set()
-        return {r[0] for r in self.spark.read.parquet(self.commits).select("batch").collect()}
+        return {r[0] for r in records.select("batch").distinct().collect()}
+
+    def committed_loads(self) -> DataFrame:
+        """``(batch, load_id)`` of every committed load."""
+        records = self._records()
+        if records is None:
+            return self.spark.createDataFrame([], "batch string, load_id long")
+        return records.select("batch", "load_id")
 
     def write_batch(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.data}/batch={name}")
 
-    def commit(self, name: str, loads: int) -> None:
-        record = self.spark.createDataFrame([(name, loads)], "batch string, loads long")
+    def commit(self, name: str) -> None:
+        """Record the loads of the written batch ``name`` as committed."""
+        loads = self.spark.read.parquet(f"{self.data}/batch={name}").select("load_id").distinct()
+        record = loads.select(F.lit(name).alias("batch"), F.col("load_id"))
         record.coalesce(1).write.mode("append").parquet(self.commits)
 
     def read(self, schema) -> DataFrame:
@@ -141,8 +158,7 @@ def incremental_load(
             break
         rows = tagged.where(F.col("batch") == name).drop("batch")
         log.write_batch(name, rows)
-        loads = spark.read.parquet(f"{log.data}/batch={name}").select("load_id").distinct().count()
-        log.commit(name, loads)
+        log.commit(name)
         applied += 1
     return applied
 

@@ -241,3 +241,14 @@ def test_cached_counts_release_the_cache(spark, sf0001):
     rows = analytics.cached_item_type_counts(spark, sf0001).collect()
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
     assert sum(r["count"] for r in rows) == sales(spark, sf0001).count()
+
+
+def test_incremental_records_every_committed_load(spark, sf0001, tmp_path):
+    target = str(tmp_path / "inc_loads")
+    df = sales(spark, sf0001)
+    incremental.incremental_load(spark, df, target)
+    log = incremental.LoadLog(spark, target)
+    recorded = [r.load_id for r in log.committed_loads().collect()]
+    assert len(recorded) == len(set(recorded))
+    assert set(recorded) == {r.load_id for r in df.select("load_id").distinct().collect()}
+    assert incremental.incremental_load(spark, df, target) == 0
