@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import col_of, is_missing, known, replace_values
+from ..functions.expressions import is_missing, known, replace_values
 from .joins import attach, lookup_join
 
 

@@ -11,7 +11,7 @@ from ..functions.expressions import row_hash
 from .sizing import BROADCAST_ROW_LIMIT, has_at_most
 
 
-def _hinted(dim: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int) -> DataFrame:
     """``dim`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
     Beyond the bound the side is left to Spark's planner, which shuffles both sides (and,
@@ -28,15 +28,22 @@ def lookup_join(
     keep: Sequence[str],
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    small: bool | None = None,
 ) -> DataFrame:
     """Add ``keep`` columns of ``dim`` to every row of ``df`` by exact key match.
 
     Keeps ``df``'s columns and order, then ``keep``.  A NULL key matches nothing.  The
-    dimension's keys should be unique, or rows multiply as in any join.
+    dimension's keys should be unique, or rows multiply as in any join.  ``small`` says
+    whether the dimension is already known to fit the broadcast bound; by default it is
+    checked.
     """
     right = dim.select(*[F.col(r).alias(f"_k{i}") for i, r in enumerate(right_on)], *keep)
     cond = [df[l] == right[f"_k{i}"] for i, l in enumerate(left_on)]
-    joined = df.join(_hinted(right, max_broadcast_rows), on=cond, how=how)
+    if small is None:
+        side = broadcast_if_small(right, max_broadcast_rows)
+    else:
+        side = F.broadcast(right) if small else right
+    joined = df.join(side, on=cond, how=how)
     return joined.select(*[df[c] for c in df.columns], *[right[k] for k in keep])
 
 
@@ -90,7 +97,7 @@ def skew_join(
         raise ValueError("skew_join supports inner and left joins")
     extra = [c for c in right.columns if c not in on]
     if has_at_most(right, max_broadcast_rows):
-        return lookup_join(left, right, on, on, extra, how=how, max_broadcast_rows=max_broadcast_rows)
+        return lookup_join(left, right, on, on, extra, how=how, small=True)
 
     hot = F.broadcast(hot_keys(left, on, hot_share).withColumn("_hot", F.lit(True)))
     salted_left = (

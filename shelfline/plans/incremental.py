@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import _hinted
+from ..operators.joins import broadcast_if_small
 from ..operators.merge import latest_per_key, upsert_latest
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import REPORT_KEY, SALES_COLUMNS
@@ -40,7 +40,7 @@ def batches_in_order(df: DataFrame, period: str = "quarter") -> tuple[DataFrame,
     """
     # One row per load: kept in memory so each batch's filter does not re-aggregate.
     tags = load_batches(df, period).persist()
-    tagged = df.join(_hinted(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner").select(*df.columns, "batch")
+    tagged = df.join(broadcast_if_small(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner").select(*df.columns, "batch")
     names = sorted(r[0] for r in tags.select("batch").distinct().collect())
     return tagged, names
 

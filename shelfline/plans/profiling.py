@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import is_missing, known
 from ..operators import quality
+from ..operators.joins import broadcast_if_small, lookup_join
+from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import SALES_COLUMNS
 from ..sources.tables import read_table, sales
 from .reporting import JobMetrics, attach_metrics
@@ -145,8 +147,6 @@ _OUTLET_ATTRIBUTES = ["opened_year", "outlet_size", "location_tier", "outlet_typ
 def outlet_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows whose outlet attributes differ (NULL-safely) from the outlet registry,
     counted per outlet, attribute and reported value."""
-    from ..operators.joins import lookup_join
-
     df = sales(spark, source_dir).select("outlet_id", *_OUTLET_ATTRIBUTES)
     registry = read_table(spark, source_dir, "outlet_registry").select(
         "outlet_id", *[F.col(a).alias(f"reg_{a}") for a in _OUTLET_ATTRIBUTES]
@@ -193,12 +193,9 @@ FROM u GROUP BY ALL
 
 def unknown_item_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item types of the sales table that the category dimension lacks, with row counts."""
-    from ..operators.joins import _hinted
-    from ..operators.sizing import BROADCAST_ROW_LIMIT
-
     df = sales(spark, source_dir).where(F.col("item_type").isNotNull())
     dim = read_table(spark, source_dir, "item_types").select("item_type")
-    unknown = df.join(_hinted(dim, BROADCAST_ROW_LIMIT), on="item_type", how="left_anti")
+    unknown = df.join(broadcast_if_small(dim, BROADCAST_ROW_LIMIT), on="item_type", how="left_anti")
     return unknown.groupBy("item_type").agg(F.count(F.lit(1)).alias("rows"))
 
 

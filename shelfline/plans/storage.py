@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import layout
-from ..operators.joins import _hinted
+from ..operators.joins import broadcast_if_small
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..sources import files
 from ..sources.tables import read_table, sales
@@ -66,7 +66,7 @@ def rewrite_touched_weeks(df: DataFrame, target: str, cutoff: _dt.datetime) -> N
     """Run 2: replace, with dynamic partition overwrite, only the weeks of the reports
     arriving from ``cutoff`` on, each with all of that week's rows."""
     touched = df.where(~_before(cutoff)).select("week_start").distinct()
-    rewrite = df.join(_hinted(touched, BROADCAST_ROW_LIMIT), on="week_start", how="left_semi")
+    rewrite = df.join(broadcast_if_small(touched, BROADCAST_ROW_LIMIT), on="week_start", how="left_semi")
     files.write_partitioned(rewrite.select(*df.columns), target, ["week_start"], dynamic=True)
 
 

@@ -1,10 +1,8 @@
 """Operators on small tables built here, including NULL, NaN, ties and repeated keys."""
 
-import math
-import os
-
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.operators import analytics, cleaning, features, joins, layout, quality, ranking
 from shelfline.sources import files
@@ -159,7 +157,7 @@ def test_dirty_csv_quarantine(spark, tmp_path):
     path = tmp_path / "dirty.csv"
     # Made up for the test: a CSV file with malformed records.
     path.write_text("p,q\n1,2.5\nzz,3.5\n4\n5,6.5,7\n6,\n")
-    good, bad = files.read_csv_quarantine(spark, str(path), schema=__import__("pyspark.sql.types", fromlist=["x"]).StructType.fromDDL("p int, q double"))
+    good, bad = files.read_csv_quarantine(spark, str(path), schema=T.StructType.fromDDL("p int, q double"))
     assert sorted((r.p, r.q) for r in good.collect()) == [(1, 2.5), (6, None)]
     assert bad.count() == 3
 
@@ -168,7 +166,7 @@ def test_typed_and_inferred_csv_files(spark, tmp_path):
     path = tmp_path / "c.csv"
     # Made up for the test: a leading-zero number that inference reads as an integer.
     path.write_text("a,b\n007,x\n8,y\n")
-    typed = files.read_csv_typed(spark, str(path), schema=__import__("pyspark.sql.types", fromlist=["x"]).StructType.fromDDL("a string, b string"))
+    typed = files.read_csv_typed(spark, str(path), schema=T.StructType.fromDDL("a string, b string"))
     assert [r.a for r in typed.collect()] == ["007", "8"]
     inferred = files.read_csv_inferred(spark, str(path))
     assert dict(inferred.dtypes)["a"] == "int"
@@ -230,13 +228,9 @@ def test_empty_tables(spark):
     assert ranking.rank_within(empty, ["k"], "v", "r").count() == 0
     assert analytics.share_of_total(empty, "v", "p").count() == 0
     assert cleaning.impute_by_key(empty, "v", "k").count() == 0
-    assert os.path.sep
-    assert math.isfinite(1.0)
 
 
 def test_validate_csv_file_schema(spark, tmp_path):
-    from pyspark.sql import types as T
-
     path = tmp_path / "v.csv"
     # Made up for the test: a file with a drifted header and a mistyped column.
     path.write_text("a,b,extra\n1,x,2.5\n2,y,3.5\n")
