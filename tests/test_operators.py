@@ -246,3 +246,20 @@ def test_small_aggregates(spark):
     assert {r.k: r["count"] for r in analytics.group_count(df, ["k"]).collect()} == {"a": 2, None: 1}
     assert analytics.distinct_values(df, ["k"]).count() == 2
     assert quality.quality_check(df, {"neg": F.col("v") < 0}).first().violations == 0
+
+
+def test_append_new_rows_is_idempotent(spark, tmp_path):
+    from shelfline.streaming.jobs import append_new_rows, read_appended
+
+    nan = float("nan")
+    rows = spark.createDataFrame(
+        [("a", "o1", None, 1.0), ("a", "o1", None, 1.0), ("b", "o2", "x", nan), ("c", None, "y", 2.0)],
+        "week_start string, outlet_id string, k string, v double",
+    )
+    target = str(tmp_path / "append")
+    append_new_rows(spark, rows, target)
+    append_new_rows(spark, rows, target)
+    later = spark.createDataFrame([("a", "o1", None, 1.0), ("a", "o1", None, 3.0)], rows.schema)
+    append_new_rows(spark, later, target)
+    got = read_appended(spark, target, rows.schema).collect()
+    assert len(got) == 4
