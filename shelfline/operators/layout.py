@@ -27,16 +27,24 @@ def cached(df: DataFrame, level: StorageLevel | None = None) -> Iterator[DataFra
         persisted.unpersist()
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame, keep_while_saving: bool = False) -> DataFrame:
     """Save ``df`` eagerly to the session's checkpoint folder and cut its lineage.
 
     The folder is the shared ``spark.checkpoint.dir`` (see :mod:`shelfline.workspace`);
     the returned DataFrame reads the saved copy, so a lost executor does not force the
     whole upstream plan to rerun.  Spark writes the files in a second job that reuses
-    the first job's shuffle output, so only the last stage runs twice.
+    the first job's shuffle output, so only the last stage runs twice.  When that stage
+    is expensive (windows, joins), ``keep_while_saving`` persists its output for the two
+    jobs and releases it afterwards.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if not keep_while_saving:
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def resize_partitions(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:

@@ -57,7 +57,7 @@ def rank_within(
     ``value`` is a numeric column.  Descending order puts NaN first and NULL last;
     ascending order puts NULL first and NaN last (Spark's own conventions).  ``method`` is
     ``"rank"`` (1 + rows strictly before; ties share) or ``"row_number"`` (1..n, ties broken
-    by the remaining columns so reruns agree).  NULL keys form one group.
+    by a hash of the whole row so reruns agree).  NULL keys form one group.
 
     The input is read in more than one pass, so it must give the same rows each time it
     is evaluated.  A table scan and row-wise expressions do; floating-point sums of an
@@ -81,8 +81,9 @@ def rank_within(
     if method == "rank":
         local = F.rank().over(w.orderBy(order))
     else:
-        ties = [F.col(c).asc_nulls_first() for c in df.columns if c != value]
-        local = F.row_number().over(w.orderBy(order, *ties))
+        # Ties are ordered by a hash of the whole row: identical rows are
+        # interchangeable, so reruns and retried tasks number rows the same way.
+        local = F.row_number().over(w.orderBy(order, F.col("_h")))
     ranked = subbed.withColumn("_local", local)
 
     counts = subbed.groupBy("_g", "_sub", "_tie").agg(F.count(F.lit(1)).alias("_n"))
@@ -123,7 +124,8 @@ def range_buckets(
     splits: int | None = None,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``_sub`` (value range within the group) and ``_tie`` (tie bucket) added.
+    """``df`` with ``_h`` (row hash), ``_sub`` (value range within the group) and ``_tie``
+    (tie bucket) added.
 
     Ordering rows by (group, ``_sub``, ``_tie``, value) gives the ranking order, and no
     (group, ``_sub``, ``_tie``) cell holds much more than ``1 / splits`` of the rows:
@@ -166,7 +168,8 @@ def range_buckets(
         equal = F.lit(0)
         null_buckets = nan_buckets = F.lit(1)
 
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 30))
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    spread = F.pmod(F.col("_h"), F.lit(1 << 30))
     sub = F.when(v.isNull(), null_sub).when(F.isnan(v), nan_sub).otherwise(pos + 1)
     # Bucket 0 holds untied rows; buckets 1.. hold rows of one tied value (all of a NULL
     # or NaN range, or the hot value closing a range), which follow bucket 0 in order.
@@ -177,7 +180,8 @@ def range_buckets(
         .otherwise(0)
     )
     cols = [c for c in with_bounds.columns if c in df.columns]
-    return with_bounds.select(*cols, sub.alias("_sub"), bucket.cast("long").alias("_tie"))
+    hashed = with_bounds.select(*cols, *[c for c in with_bounds.columns if c not in df.columns], row_hash.alias("_h"))
+    return hashed.select(*cols, "_h", sub.alias("_sub"), bucket.cast("long").alias("_tie"))
 
 
 def window_rank(

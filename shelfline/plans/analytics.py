@@ -122,8 +122,9 @@ def outlet_type_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlet_top5_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` highest-selling rows of each outlet, numbered in ``rn``."""
     df = sales(spark, source_dir)
-    ties = [F.col(c).asc_nulls_first() for c in df.columns if c not in ("outlet_id", "sales")]
-    return ranking.top_n_per_group(df, ["outlet_id"], [F.col("sales").desc_nulls_last(), *ties], n, "rn")
+    # Ties are ordered by a hash of the whole row, so reruns keep the same rows.
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    return ranking.top_n_per_group(df, ["outlet_id"], [F.col("sales").desc_nulls_last(), tie], n, "rn")
 
 
 def salted_outlet_type_counts(spark: SparkSession, source_dir: str, buckets: int = 10) -> DataFrame:
