@@ -263,3 +263,15 @@ def test_append_new_rows_is_idempotent(spark, tmp_path):
     append_new_rows(spark, later, target)
     got = read_appended(spark, target, rows.schema).collect()
     assert len(got) == 4
+
+
+def test_skew_join_salts_only_hot_keys(spark):
+    rows = [(1 if i % 10 else 2 + i % 7, i) for i in range(2000)]
+    left = spark.createDataFrame(rows, "k bigint, id bigint")
+    hot = {r.k for r in joins.hot_keys(left, ["k"], 0.05).collect()}
+    assert hot == {1}
+    right = spark.createDataFrame([(k, f"r{k}") for k in range(0, 9)], "k bigint, name string")
+    out = joins.skew_join(left, right, ["k"], buckets=8, hot_share=0.05, max_broadcast_rows=2)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan and "sequence" in plan
+    assert out.count() == left.count()
