@@ -273,5 +273,5 @@ def test_skew_join_salts_only_hot_keys(spark):
     right = spark.createDataFrame([(k, f"r{k}") for k in range(0, 9)], "k bigint, name string")
     out = joins.skew_join(left, right, ["k"], buckets=8, hot_share=0.05, max_broadcast_rows=2)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan and "sequence" in plan
+    assert "_salt" in plan and "Generate explode" in plan
     assert out.count() == left.count()
