@@ -47,14 +47,15 @@ def fit_encodings(train: DataFrame) -> dict[str, DataFrame]:
 
 def featurize(df: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
     """Add the model's numeric features; every feature is non-NULL."""
-    overall = enc["overall"].select(F.col("ratio").alias("_g_ratio"), F.col("price").alias("_g_price"))
+    # Table-wide ratio and price: one-row table, used as scalar subqueries.
+    g_ratio = enc["overall"].select("ratio").scalar()
+    g_price = enc["overall"].select("price").scalar()
     out = attach(df, enc["outlet"], ["outlet_id"], how="left")
     out = attach(out, enc["item"], ["item_id"], how="left")
-    out = out.crossJoin(F.broadcast(overall))
-    price = F.when(F.col("mrp") > 0, F.col("mrp")).otherwise(F.coalesce("item_price", "_g_price"))
+    price = F.when(F.col("mrp") > 0, F.col("mrp")).otherwise(F.coalesce(F.col("item_price"), g_price))
     out = (
-        out.withColumn("price", F.coalesce(price, F.col("_g_price"), F.lit(0.0)))
-        .withColumn("outlet_ratio", F.coalesce("outlet_ratio", "_g_ratio", F.lit(0.0)))
+        out.withColumn("price", F.coalesce(price, g_price, F.lit(0.0)))
+        .withColumn("outlet_ratio", F.coalesce(F.col("outlet_ratio"), g_ratio, F.lit(0.0)))
         .withColumn("item_ratio", F.coalesce("item_ratio", F.lit(1.0)))
         .withColumn("expected", F.col("price") * F.col("outlet_ratio") * F.col("item_ratio"))
         .withColumn("visibility_f", F.coalesce(known("visibility"), F.lit(0.0)))
