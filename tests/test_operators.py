@@ -275,3 +275,21 @@ def test_skew_join_salts_only_hot_keys(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan and "Generate explode" in plan
     assert out.count() == left.count()
+
+
+def test_partition_sizes_cover_all_rows(spark):
+    df = spark.range(0, 1000, numPartitions=4)
+    sizes = {r.partition: r.rows for r in layout.partition_sizes(layout.resize_partitions(df, 10)).collect()}
+    assert len(sizes) == 10 and sum(sizes.values()) == 1000
+
+
+def test_stratified_sample_with_per_stratum_fractions(spark):
+    df = spark.range(20000).withColumn("k", F.when(F.col("id") % 4 == 0, None).otherwise(F.col("id") % 2))
+    sample = analytics.stratified_sample(df, "k", {0: 0.5, 1: 0.0}, seed=3, null_fraction=1.0)
+    kept = {r.k: r["count"] for r in sample.groupBy("k").count().collect()}
+    assert kept.get(1, 0) == 0
+    assert kept[None] == df.where(F.col("k").isNull()).count()
+    n0 = df.where(F.col("k") == 0).count()
+    assert abs(kept[0] - 0.5 * n0) <= 4 * (0.25 * n0) ** 0.5 + 1
+    again = analytics.stratified_sample(df, "k", {0: 0.5, 1: 0.0}, seed=3, null_fraction=1.0)
+    assert sample.exceptAll(again).count() == 0
