@@ -51,19 +51,21 @@ def running_total(df: DataFrame, group: str, chunk: str, order: list[str], value
     return df.join(sums, [group, chunk]).withColumn(out, total).drop("_before")
 
 
-def candidate_groups(buckets: DataFrame, size: int) -> DataFrame:
+def candidate_groups(buckets: DataFrame, size: int, merge: bool = True) -> DataFrame:
     """The groups of nodes that must be compared, from rows of (bucket, node, ...).
 
     Further columns describe the node.  Returns (group, side, node, ...) with a node once per
-    group.  Buckets with one node vanish and buckets with the same nodes become one.  A
+    group.  Buckets with one node vanish and, with ``merge``, buckets with the same nodes
+    become one; without it, columns may also describe the bucket.  A
     bucket of more than ``size`` nodes is cut into blocks and every pair of blocks becomes a
     group of its own: all its pairs are still met, but a group holds about twice ``size``
     nodes at most.  ``side`` is 1 for nodes of the second block of a pair, else 0; two nodes
     of one side meet in another group if their group has both sides.
     """
     whole = Window.partitionBy("bucket")
-    count, members = F.count("*").over(whole), F.bit_xor(F.xxhash64("node")).over(whole)
-    marked = buckets.withColumns({"_n": count, "_members": members}).where("_n > 1").drop("bucket").distinct()
+    count, members = F.count("*").over(whole), F.bit_xor(F.xxhash64("node")).over(whole) if merge else F.xxhash64("bucket")
+    marked = buckets.withColumns({"_n": count, "_members": members}).where("_n > 1").drop("bucket")
+    marked = marked.distinct() if merge else marked
     blocks = F.ceil(F.col("_n") / size).cast("int")
     marked = marked.withColumn("_own", F.pmod(F.xxhash64("node", F.lit("block")), blocks).cast("int"))
     marked = marked.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))

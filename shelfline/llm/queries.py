@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, lines, mixing, quality, simhash
+from shelfline.llm import bpe, embedding_caps, license_scan, lines, mixing, quality, secret_scan, simhash
 from shelfline.sources.tables import read_table
 
 FOLDS = 5
@@ -61,3 +61,30 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     (both of its source), taken."""
     taken = mixing.taken_words(read_table(spark, sf_dir, "documents"), weights=[5, 2, 1], share=1.5, most=2.0)
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def text_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: doc_id, n_assign, n_access, n_hex, base_sha256, spans.
+
+    ``spans`` lists kind:start:end of all findings; ``base_sha256`` is the digest of the same
+    list without the literals found by reading assignments.
+    """
+    found = read_table(spark, sf_dir, "documents").select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(named(F.filter("found", lambda s: s["kind"] != "literal")), 256).alias("base_sha256"),
+        named(F.col("found")).alias("spans"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector: vec_id, n_links, component_id, kept."""
+    return embedding_caps.near_duplicates(read_table(spark, sf_dir, "embeddings"), similarity=0.98)
+
+
+def text_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in all documents: doc_id, passage, license, similarity."""
+    return license_scan.license_notices(read_table(spark, sf_dir, "documents"), least=0.8)
