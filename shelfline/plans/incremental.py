@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..operators.merge import latest_per_key, upsert_latest
+from ..operators.merge import upsert_latest
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import REPORT_KEY, SALES_COLUMNS
+from ..sources import files
 from ..sources.tables import sales
-from ..workspace import fresh_dir, path_exists
+from ..workspace import fresh_dir, path_exists, remove_own
 
 
 LATEST_FIRST = ["reported_at", "load_id", "sales"]
@@ -33,27 +36,33 @@ def load_batches(df: DataFrame, period: str = "quarter") -> DataFrame:
     return df.groupBy("load_id").agg(F.date_format(start, "yyyyMMdd'T'HHmmss").alias("batch"))
 
 
-def batches_in_order(df: DataFrame, period: str = "quarter") -> tuple[DataFrame, list[str]]:
-    """The rows tagged with their load's batch, and the batch names in time order.
+def staged_batches(spark: SparkSession, df: DataFrame, folder: str, period: str, limit: int | None = None) -> list[str]:
+    """Write the rows once to ``folder``, a sub-folder ``batch=<name>`` for each reporting
+    period, and return the names in time order (one per period, so a short list).
 
-    The list of batch names has one entry per reporting period, so it is small.
+    With ``limit`` only the loads of the first periods are written.
     """
-    # One row per load: kept in memory so each batch's filter does not re-aggregate.
-    tags = load_batches(df, period).persist()
-    tagged = df.join(broadcast_if_small(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner").select(*df.columns, "batch")
-    names = sorted(r[0] for r in tags.select("batch").distinct().collect())
-    return tagged, names
+    tags = load_batches(df, period)
+    names = sorted(r[0] for r in tags.select("batch").distinct().collect())[:limit]
+    tagged = df.join(broadcast_if_small(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner")
+    if limit is not None:
+        tagged = tagged.where(F.col("batch").isin(names))
+    if names:
+        files.write_partitioned(tagged.select(*df.columns, "batch"), folder, ["batch"])
+    return names
 
 
 def apply_loads_latest(
     spark: SparkSession, df: DataFrame, target: str, period: str = "quarter"
 ) -> None:
     """Apply the loads of ``df`` to the keyed table at ``target`` in arrival order, one
-    reporting period per merge; each key keeps its latest report."""
-    tagged, names = batches_in_order(df, period)
-    for name in names:
-        batch = tagged.where(F.col("batch") == name).drop("batch")
+    reporting period per merge; each key keeps its latest report.  The source is read
+    once, however many periods there are."""
+    staging = fresh_dir(spark, "load_batches")
+    for name in staged_batches(spark, df, staging, period):
+        batch = spark.read.schema(df.schema).parquet(f"{staging}/batch={name}")
         upsert_latest(spark, target, batch, REPORT_KEY, latest_order(), partition_by="week_start")
+    remove_own(spark, staging)
 
 
 def latest_report_upsert(
@@ -83,19 +92,12 @@ LATEST_REPORT_UPSERT_SQL = (
 )
 
 
-def latest_reports(df: DataFrame) -> DataFrame:
-    """The latest report of every key, computed in one aggregation (no table)."""
-    return latest_per_key(df, REPORT_KEY, latest_order())
-
-
 class LoadLog:
-    """Durable record of committed batches of an append-only target.
+    """Durable record of the committed folders of an append-only target.
 
-    Layout under ``target``: ``data/batch=<name>/`` holds a batch's rows; ``commits/``
-    holds, per committed batch, one Parquet file listing its loads (``batch``,
-    ``load_id``), written in a single job after the data.  A batch is visible only once
-    its commit file exists.  Rewriting a batch's folder replaces any half-written output
-    of an earlier, interrupted attempt, so a load is never visible twice.
+    ``data/`` holds a folder of rows for each run and reporting period; ``commits/`` one
+    small record for each folder that is complete.  Only rows of recorded folders are
+    visible, so what an interrupted run left behind never is.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -104,71 +106,50 @@ class LoadLog:
         self.data = f"{self.target}/data"
         self.commits = f"{self.target}/commits"
 
-    def _records(self) -> DataFrame | None:
+    def committed(self) -> list[str]:
+        """The committed folders, one per run and reporting period: a short list."""
         if not path_exists(self.spark, self.commits):
-            return None
-        return self.spark.read.parquet(self.commits)
-
-    def committed(self) -> set[str]:
-        """Names of committed batches (one per reporting period: a short list)."""
-        records = self._records()
-        if records is None:
-            return set()
-        return {r[0] for r in records.select("batch").distinct().collect()}
-
-    def committed_loads(self) -> DataFrame:
-        """``(batch, load_id)`` of every committed load."""
-        records = self._records()
-        if records is None:
-            return self.spark.createDataFrame([], "batch string, load_id long")
-        return records.select("batch", "load_id")
-
-    def write_batch(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.data}/batch={name}")
-
-    def commit(self, name: str) -> None:
-        """Record the loads of the written batch ``name`` as committed."""
-        loads = self.spark.read.parquet(f"{self.data}/batch={name}").select("load_id").distinct()
-        record = loads.select(F.lit(name).alias("batch"), F.col("load_id"))
-        record.coalesce(1).write.mode("append").parquet(self.commits)
+            return []
+        return sorted({r[0] for r in self.spark.read.schema("folder string").parquet(self.commits).collect()})
+
+    def commit(self, folder: str) -> None:
+        """Record ``folder``, relative to ``data/``, as complete."""
+        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(self.commits)
 
     def read(self, schema) -> DataFrame:
-        done = sorted(self.committed())
+        """The rows of all committed folders."""
+        done = self.committed()
         if not done:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.data}/batch={name}" for name in done]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self.data}/{folder}" for folder in done])
 
 
 def incremental_load(
     spark: SparkSession, df: DataFrame, target: str, period: str = "quarter", max_batches: int | None = None
 ) -> int:
-    """Append the loads of ``df`` not yet committed at ``target``, a reporting period at a
-    time in arrival order, committing each batch durably.  Stops after ``max_batches``
-    batches when given; a later run resumes at the first uncommitted batch.  Returns the
-    number of batches committed by this run."""
+    """Append the loads of ``df`` whose ``load_id`` is not yet committed at ``target``,
+    and commit them a reporting period at a time in arrival order.
+
+    Loads that arrive later for a period already loaded are appended like any other.
+    Stops after ``max_batches`` periods when given; a later run takes up the loads that
+    are left.  Returns the number of periods committed by this run.
+    """
     log = LoadLog(spark, target)
-    done = log.committed()
-    tagged, names = batches_in_order(df, period)
-    applied = 0
+    done = log.read(df.schema).select("load_id").distinct()
+    pending = df.join(done, on="load_id", how="left_anti").select(*df.columns)
+    run = f"run-{uuid.uuid4().hex}"
+    names = staged_batches(spark, pending, f"{log.data}/{run}", period, max_batches)
     for name in names:
-        if name in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        rows = tagged.where(F.col("batch") == name).drop("batch")
-        log.write_batch(name, rows)
-        log.commit(name)
-        applied += 1
-    return applied
+        log.commit(f"{run}/batch={name}")
+    return len(names)
 
 
 def incremental_load_resume(
     spark: SparkSession, source_dir: str, target: str | None = None, period: str = "year", first_run_batches: int = 1
 ) -> DataFrame:
     """Load the sales reports incrementally: a first run stops after
-    ``first_run_batches`` batches, a second run resumes and finishes.  Returns the target
-    after all loads are committed."""
+    ``first_run_batches`` reporting periods, a second run resumes and finishes.  Returns
+    the target after all loads are committed."""
     df = sales(spark, source_dir)
     target = target or fresh_dir(spark, "incremental_sales")
     incremental_load(spark, df, target, period, max_batches=first_run_batches)
