@@ -116,13 +116,15 @@ def stratified_sample(
     fractions: Mapping | float,
     seed: int,
     null_fraction: float | None = None,
+    row: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep each row independently with its stratum's probability.
 
     ``fractions`` maps stratum values to probabilities, or is one probability for every
     stratum.  ``null_fraction`` applies to the NULL stratum (default: the single fraction,
-    or 0 with a mapping).  The draw is ``rand(seed)`` evaluated on the scan, so the same
-    input files and seed give the same sample, also when a task is retried.
+    or 0 with a mapping).  ``row`` names columns that identify a row: its draw is then a hash of them
+    and the seed, the same however the input is split.  Without them the draw is
+    ``rand(seed)``, which depends on the splits of the scan.
     """
     if isinstance(fractions, Mapping):
         pairs = []
@@ -137,7 +139,10 @@ def stratified_sample(
         prob = F.when(F.col(key).isNull(), F.lit(float(p if null_fraction is None else null_fraction))).otherwise(
             F.lit(p)
         )
-    return df.where(F.rand(seed) < prob)
+    draw = F.rand(seed)
+    if row:
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row), 11) * F.lit(2.0**-53)
+    return df.where(draw < prob)
 
 
 def group_totals(

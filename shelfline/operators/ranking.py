@@ -7,12 +7,12 @@ ordering value, using approximate quantiles of that value as range boundaries:
 
 1. a partially aggregated count per group finds the *large* groups, those holding more
    than ``1 / splits`` of all rows; at most ``splits`` groups can qualify;
-2. one aggregation over the rows of large groups computes ``splits - 1`` quantile
-   boundaries of the value per large group, and its NULL and NaN counts: a table of at
-   most ``splits x splits`` doubles, bounded by construction and broadcast;
-3. every row gets the index of its range (small groups keep a single range).  A value
-   that ``k`` boundaries equal holds about ``k / splits`` of its group and always closes
-   its range; its rows, and the rows of the NULL and NaN ranges, are spread by a row hash
+2. one aggregation over the rows of large groups computes quantile boundaries of the
+   value, as many as the group's share of ``splits``, and its NULL and NaN counts: a table
+   of about ``splits`` values in all, bounded by construction and broadcast;
+3. every row gets the index of its range (small groups keep a single range), looked up
+   first among some of the boundaries and then between two of these.  A value that ``k``
+   boundaries equal holds about ``k / splits`` of all rows and always closes its range; its rows, and the rows of the NULL and NaN ranges, are spread by a row hash
    over several *tie buckets* that follow the untied rows of the range;
 4. a window partitioned by (group, range, tie bucket) ranks rows inside their cell - one
    shuffle of the data, and no task holds much more than ``1 / splits`` of it;
@@ -135,31 +135,44 @@ def range_buckets(
     keys = list(keys)
     splits = splits or _default_splits(df.sparkSession)
     accuracy = accuracy or max(10_000, 20 * splits)
-    v = F.col(value).cast("double")
+    v = F.col(value)
+    is_nan = F.isnan(v) if dict(df.dtypes)[value] in ("float", "double") else F.lit(False)
     # Ranges of ordinary values are numbered 1..splits in the chosen direction; NaN and
     # NULL get their own range at the front or back.
     nan_sub, null_sub = (0, splits + 1) if descending else (splits + 1, 0)
-    before_v = (lambda b: b > v) if descending else (lambda b: b < v)
     if splits > 1:
         probs = [i / splits for i in range(1, splits)]
-        finite = F.when(~F.isnan(v), v)
+        finite = F.when(~is_nan, v)
         total = df.select(F.count(F.lit(1))).scalar()
         per_task = F.greatest(total / F.lit(splits), F.lit(1.0))
         sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-        large = sizes.where(F.col("_rows") > total / F.lit(splits)).select(*keys)
-        large_rows = attach(
-            df.select(*keys, value), F.broadcast(large.withColumn("_large", F.lit(True))), keys, "inner"
-        )
+        # Of the splits - 1 quantiles of a group, every _every-th is enough for its share.
+        every = F.floor(total / F.col("_rows")).cast("int").alias("_every")
+        large = sizes.where(F.col("_rows") > total / F.lit(splits)).select(*keys, every)
+        large_rows = attach(df.select(*keys, value), F.broadcast(large), keys, "inner")
         bounds = large_rows.groupBy(*keys).agg(
             F.percentile_approx(finite, probs, accuracy).alias("_bounds"),
+            F.max("_every").alias("_every"),
             F.count_if(v.isNull()).alias("_nulls"),
-            F.count_if(F.isnan(v)).alias("_nans"),
+            F.count_if(is_nan).alias("_nans"),
         )
+        kept = F.filter("_bounds", lambda b, i: (i + 1) % F.col("_every") == 0)
+        bounds = bounds.withColumn("_bounds", kept).drop("_every")
+        bounds = bounds.withColumn("_step", F.greatest(F.ceil(F.sqrt(F.size("_bounds"))).cast("int"), F.lit(1)))
+        bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % F.col("_step") == 0))
         with_bounds = attach(df, F.broadcast(bounds), keys, how="left")
-        pos = F.coalesce(F.size(F.filter(F.col("_bounds"), before_v)), F.lit(0))
-        # A value that k boundaries equal holds about k / splits of its group; it is the
-        # last value of its range, and its rows are spread over k tie buckets.
-        equal = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b == v)), F.lit(0))
+
+        def bounds_where(test) -> Column:
+            """How many boundaries meet ``test``, which holds up to some place in them."""
+            skipped = F.size(F.filter("_coarse", test)) * F.col("_step")
+            inside = F.slice("_bounds", skipped + 1, F.col("_step"))
+            return F.coalesce(skipped + F.size(F.filter(inside, test)), F.lit(0))
+
+        below, upto = bounds_where(lambda b: b < v), bounds_where(lambda b: b <= v)
+        pos = F.coalesce(F.size("_bounds"), F.lit(0)) - upto if descending else below
+        # A value that k boundaries equal is the last value of its range, and its rows are
+        # spread over k tie buckets.
+        equal = upto - below
         null_buckets = F.greatest(F.ceil(F.coalesce(F.col("_nulls"), F.lit(0)) / per_task), F.lit(1))
         nan_buckets = F.greatest(F.ceil(F.coalesce(F.col("_nans"), F.lit(0)) / per_task), F.lit(1))
     else:
@@ -170,12 +183,12 @@ def range_buckets(
 
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     spread = F.pmod(F.col("_h"), F.lit(1 << 30))
-    sub = F.when(v.isNull(), null_sub).when(F.isnan(v), nan_sub).otherwise(pos + 1)
+    sub = F.when(v.isNull(), null_sub).when(is_nan, nan_sub).otherwise(pos + 1)
     # Bucket 0 holds untied rows; buckets 1.. hold rows of one tied value (all of a NULL
     # or NaN range, or the hot value closing a range), which follow bucket 0 in order.
     bucket = (
         F.when(v.isNull(), 1 + F.pmod(spread, null_buckets))
-        .when(F.isnan(v), 1 + F.pmod(spread, nan_buckets))
+        .when(is_nan, 1 + F.pmod(spread, nan_buckets))
         .when(equal > 0, 1 + F.pmod(spread, equal))
         .otherwise(0)
     )
@@ -184,19 +197,6 @@ def range_buckets(
     return hashed.select(*cols, "_h", sub.alias("_sub"), bucket.cast("long").alias("_tie"))
 
 
-def window_rank(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column],
-    out: str,
-    method: str = "rank",
-) -> DataFrame:
-    """Plain window ranking, for tables already small per group (e.g. aggregates)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    fn = F.rank() if method == "rank" else F.row_number()
-    return df.withColumn(out, fn.over(w))
-
-
 def top_n_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int, out: str = "rn"
 ) -> DataFrame:

@@ -36,12 +36,10 @@ def cached_item_type_counts(spark: SparkSession, source_dir: str, target: str |
 
     The table is persisted and materialised once; the counts are computed from that copy
     and saved, and the copy is released before returning.  The result reads the saved
-    counts, so it no longer depends on the released cache.  Only the column the later
-    work reads is materialised: caching unused columns would take executor memory and
-    disk in proportion to the whole table.
+    counts, so it no longer depends on the released cache.
     """
     target = target or fresh_dir(spark, "item_type_counts")
-    with cached(sales(spark, source_dir).select("item_type")) as df:
+    with cached(sales(spark, source_dir)) as df:
         df.groupBy("item_type").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -278,5 +276,9 @@ def approx_distinct_items_per_outlet(spark: SparkSession, source_dir: str) -> Da
 def stratified_sample_by_outlet_type(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """A Bernoulli sample with probability ``fraction`` in every outlet type."""
-    return analytics.stratified_sample(sales(spark, source_dir), "outlet_type", fraction, seed)
+    """A Bernoulli sample with probability ``fraction`` in every outlet type, drawn by each
+    row's place in its file: the same files and seed give the same sample on any cluster."""
+    df = sales(spark, source_dir)
+    placed = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    kept = analytics.stratified_sample(placed, "outlet_type", fraction, seed, row=["_file", "_row"])
+    return kept.select(*df.columns)

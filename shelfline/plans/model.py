@@ -34,11 +34,11 @@ def fit_encodings(train: DataFrame) -> dict[str, DataFrame]:
     """Per-outlet and per-item tables learned from training rows only: the mean
     sales-to-price ratio of each outlet, each item's ratio relative to its outlets, and
     each item's typical price (to stand in for invalid prices)."""
-    priced = train.where(F.col("mrp") > 0).withColumn("_ratio", F.col("sales") / F.col("mrp"))
+    priced = train.where((F.col("mrp") > 0) & ~F.isnan("mrp")).withColumn("_ratio", F.col("sales") / F.col("mrp"))
     outlet = priced.groupBy("outlet_id").agg(F.avg("_ratio").alias("outlet_ratio"))
     rel = attach(priced, outlet, ["outlet_id"], how="inner")
     item = rel.groupBy("item_id").agg(
-        F.avg(F.col("_ratio") / F.col("outlet_ratio")).alias("item_ratio"),
+        F.avg(F.try_divide("_ratio", "outlet_ratio")).alias("item_ratio"),
         F.percentile_approx("mrp", 0.5).alias("item_price"),
     )
     overall = priced.agg(F.avg("_ratio").alias("ratio"), F.percentile_approx("mrp", 0.5).alias("price"))
@@ -52,7 +52,7 @@ def featurize(df: DataFrame, enc: dict[str, DataFrame]) -> DataFrame:
     g_price = enc["overall"].select("price").scalar()
     out = attach(df, enc["outlet"], ["outlet_id"], how="left")
     out = attach(out, enc["item"], ["item_id"], how="left")
-    price = F.when(F.col("mrp") > 0, F.col("mrp")).otherwise(F.coalesce(F.col("item_price"), g_price))
+    price = F.when((F.col("mrp") > 0) & ~F.isnan("mrp"), F.col("mrp")).otherwise(F.coalesce(F.col("item_price"), g_price))
     out = (
         out.withColumn("price", F.coalesce(price, g_price, F.lit(0.0)))
         .withColumn("outlet_ratio", F.coalesce(F.col("outlet_ratio"), g_ratio, F.lit(0.0)))

@@ -11,6 +11,7 @@ from ..operators.joins import broadcast_if_small, lookup_join
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import SALES_COLUMNS
 from ..sources.tables import read_table, sales
+from ..workspace import fresh_dir
 from .reporting import JobMetrics, attach_metrics
 
 
@@ -222,17 +223,19 @@ FROM outlet_sales
 """
 
 
-def zero_visibility_observed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales rows, unchanged, observed with the ``zero_visibility`` metric.
+def zero_visibility_observed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The sales rows, unchanged, with the number of rows of zero visibility as a metric.
 
-    The metric is an observed aggregate of whatever action consumes the result: exact for
-    that one complete pass, and not inflated by retried tasks.  Read it from the result's
-    ``job_metrics.get()`` after the action.
+    The job passes the rows on to a table of its own and counts during that one complete
+    pass, so ``job_metrics.get()`` has the exact count whatever is done with the result.
     """
     observed, obs = quality.observe_counts(
         sales(spark, source_dir), {"zero_visibility": F.col("visibility") == 0}, name="zero_visibility"
     )
-    return attach_metrics(observed, JobMetrics(observation=obs))
+    target = target or fresh_dir(spark, "observed_sales")
+    observed.write.parquet(target)
+    passed = spark.read.schema(observed.schema).parquet(target)
+    return attach_metrics(passed, JobMetrics(dict(obs.get)))
 
 
 ZERO_VISIBILITY_OBSERVED_SQL = "SELECT * FROM outlet_sales"

@@ -126,7 +126,8 @@ def partition_resize(
     """The sales rows spread over ``n`` partitions (round-robin shuffle) or merged into
     ``n`` without a shuffle; the partition count is reported as a metric."""
     resized = layout.resize_partitions(sales(spark, source_dir), n, shuffle=shuffle)
-    count = resized.rdd.getNumPartitions()
+    # A shuffle to n partitions has n; a merge has no shuffle to run for the count.
+    count = n if shuffle else resized.rdd.getNumPartitions()
     report("partition_resize", {"partitions": count})
     return attach_metrics(resized, JobMetrics({"partitions": count}))
 
@@ -134,6 +135,15 @@ def partition_resize(
 PARTITION_RESIZE_SQL = SALES_ROWS_SQL
 
 
+def single_partition_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales rows merged into one partition without a shuffle, for a consumer that takes
+    a single file.  One task then reads the whole table, so this is for small tables."""
+    return partition_resize(spark, source_dir, n=1, shuffle=False)
+
+
+SINGLE_PARTITION_MERGE_SQL = SALES_ROWS_SQL
+
+
 def checkpointed_sales_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of the sales table, taken from a checkpoint on shared storage."""
     saved = layout.checkpoint_table(sales(spark, source_dir))

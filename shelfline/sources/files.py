@@ -68,17 +68,28 @@ def read_csv_quarantine(
     parsed.write.mode("overwrite").parquet(staging)
     saved = spark.read.parquet(staging)
     good = saved.where(F.col(CORRUPT_COLUMN).isNull()).select(*[f.name for f in schema.fields])
-    bad = saved.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"))
+    # Columns found in the folder names (such as file_id) tell where a bad line is from.
+    folders = [c for c in saved.columns if c not in schema.names and c != CORRUPT_COLUMN]
+    bad = saved.where(F.col(CORRUPT_COLUMN).isNotNull()).select(*folders, F.col(CORRUPT_COLUMN).alias("line"))
     return good, bad
 
 
 def _assert_not_reading(df: DataFrame, path: str) -> None:
-    spark = df.sparkSession
-    target = qualified(spark, path).rstrip("/")
-    for f in df.inputFiles():
-        f = qualified(spark, f)
-        if f.startswith(target + "/") or f.rstrip("/") == target:
-            raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
+    """Raise if ``df`` reads at, above or below ``path``.
+
+    Compares the folders that its scans start from, so the time does not grow with the
+    number of files in them.
+    """
+    target = qualified(df.sparkSession, path).rstrip("/") + "/"
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation" or "HadoopFsRelation" not in leaf.relation().getClass().getName():
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for root in (roots.apply(i).toString().rstrip("/") + "/" for i in range(roots.size())):
+            root = qualified(df.sparkSession, root).rstrip("/") + "/"
+            if root.startswith(target) or target.startswith(root):
+                raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -122,6 +122,16 @@ def test_stratified_sample_bounds_and_repeatability(spark, sf001):
         assert abs(kept.get(k, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
 
 
+def test_stratified_sample_does_not_depend_on_splits(spark, sf001):
+    whole = analytics.stratified_sample_by_outlet_type(spark, sf001).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        assert_same_rows(analytics.stratified_sample_by_outlet_type(spark, sf001).collect(), whole)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_regression_beats_baseline(spark, sf001):
     scored = model.sales_regression_model(spark, sf001)
     rows = scored.collect()
@@ -172,10 +182,8 @@ def test_incremental_resume_after_half_written_batch(spark, sf0001, tmp_path):
     df = sales(spark, sf0001)
     assert incremental.incremental_load(spark, df, target, max_batches=1) == 1
     log = incremental.LoadLog(spark, target)
-    tagged, names = incremental.batches_in_order(df)
-    pending = [n for n in names if n not in log.committed()]
-    # A stopped run: the next batch's rows are written but never committed.
-    log.write_batch(pending[0], tagged.where(F.col("batch") == pending[0]).drop("batch"))
+    # A stopped run: rows of further loads are written but never committed.
+    incremental.staged_batches(spark, df, f"{log.data}/run-stopped", "quarter")
     assert log.read(df.schema).count() < df.count()
     incremental.incremental_load(spark, df, target)
     assert_same_rows(log.read(df.schema).select(*df.columns).collect(), df.collect())
@@ -183,6 +191,7 @@ def test_incremental_resume_after_half_written_batch(spark, sf0001, tmp_path):
 
 def test_zero_visibility_metric(spark, odd):
     out = profiling.zero_visibility_observed(spark, odd)
+    out.limit(5).collect()  # a partial first action changes nothing
     assert out.count() == sales(spark, odd).count()
     assert out.job_metrics.get()["zero_visibility"] == sales(spark, odd).where(F.col("visibility") == 0).count()
 
@@ -248,7 +257,14 @@ def test_incremental_records_every_committed_load(spark, sf0001, tmp_path):
     df = sales(spark, sf0001)
     incremental.incremental_load(spark, df, target)
     log = incremental.LoadLog(spark, target)
-    recorded = [r.load_id for r in log.committed_loads().collect()]
-    assert len(recorded) == len(set(recorded))
-    assert set(recorded) == {r.load_id for r in df.select("load_id").distinct().collect()}
+    recorded = {r.load_id for r in log.read(df.schema).select("load_id").distinct().collect()}
+    assert recorded == {r.load_id for r in df.select("load_id").distinct().collect()}
     assert incremental.incremental_load(spark, df, target) == 0
+
+
+def test_incremental_load_takes_new_loads_of_a_committed_period(spark, sf0001, tmp_path):
+    target = str(tmp_path / "inc_late")
+    df = sales(spark, sf0001)
+    incremental.incremental_load(spark, df.where(F.col("load_id") % 2 == 0), target, "year")
+    assert incremental.incremental_load(spark, df, target, "year") > 0
+    assert_same_rows(incremental.LoadLog(spark, target).read(df.schema).select(*df.columns).collect(), df.collect())

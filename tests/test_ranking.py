@@ -72,3 +72,10 @@ def test_hot_value_and_nulls_are_spread(spark):
     assert split == plain
     numbers = sorted(r.r for r in ranking.rank_within(df, ["g"], "v", "r", "row_number", splits=8).collect())
     assert numbers == list(range(1, 3001))
+
+
+def test_large_integers_rank_exactly(spark):
+    # Neighbours above 2^53 are equal as doubles.
+    rows = [(1, 2**53 + i) for i in range(200)]
+    ranked = ranking.rank_within(spark.createDataFrame(rows, "g int, v long"), ["g"], "v", "r", splits=16)
+    assert {r.v: r.r for r in ranked.collect()} == {2**53 + i: 200 - i for i in range(200)}
