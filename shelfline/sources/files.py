@@ -43,6 +43,16 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     )
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of files stored under ``<path>/file_id=<id>/``, numbered from 1 in
+    each file: (file_id, line_no, line).  A file is read by one task, so this suits feeds of
+    many files of moderate size."""
+    text = F.regexp_replace("value", r"\n\z", "")
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select(F.col("file_id").cast("long"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    return lines.select("file_id", (F.col("pos") + 1).alias("line_no"), "line")
+
+
 def read_csv_quarantine(
     spark: SparkSession,
     path: str,

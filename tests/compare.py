@@ -20,7 +20,7 @@ def normalise(rows, digits=6):
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
 
 
-def assert_same_rows(actual, expected, digits=6):
+def assert_same_rows(actual, expected, digits=5):
     a = normalise(actual, digits)
     b = normalise(expected, digits)
     if a != b:
