@@ -16,18 +16,29 @@ from shelfline.llm.common import saved
 from shelfline.sources.tables import read_table
 
 
+# Documents handed to Python at a time: they may be long, and workers keep what they once took.
+BATCH = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    small_batches(spark)
     return quality.good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of nearly equal lines; documents left without words go."""
+    small_batches(spark)
     return lines.unique_lines(docs).where(F.col("text").rlike(mixing.WORD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    small_batches(spark)
     return simhash.one_per_group(docs, shingle=3, distance=3)
 
 
@@ -38,8 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document: doc_id, source, n_tokens, ids."""
+    small_batches(spark)
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    coded = docs.select("doc_id", "source", codec.encode(F.col("text")).alias("ids"))
+    coded = codec.encoded(docs.select("doc_id", "source", "text"))
     return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

@@ -16,12 +16,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Words, and runs between white space, kept with their tokens in a Python worker.
-CACHED = 400_000
+CACHED = 200_000
+# Bytes of text encoded, or of ids decoded, before they go back to Spark.
+SLICE = 1 << 21
 # Characters of a text that are split into words at a time.
 CHUNK = 1 << 16
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -191,36 +194,51 @@ def chunks(text: str) -> Iterator[str]:
     return (text[i : i + CHUNK] for i in range(0, len(text), CHUNK))
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about SLICE in total size, so that what is made of them
+    never fills the memory of a worker."""
+    part = np.cumsum(sizes) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
+
+
 class Codec:
-    """Column functions for one vocabulary file, read once and sent to the executors."""
+    """Encoding and decoding of tables with one vocabulary file, which is read once and sent
+    to the executors."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             self.file = spark.sparkContext.broadcast(file.read())
 
-    def encode(self, text: Column) -> Column:
-        """Token ids (array<int>) of a text; none for a null or empty one."""
-        file = self.file
+    def encoded(self, rows: DataFrame, text: str = "text", ids: str = "ids") -> DataFrame:
+        """``rows`` with the token ids (array<int>) of a text column in its place, as the last
+        column.  A null or empty text has none."""
+        file, kept = self.file, [f for f in rows.schema if f.name != text]
 
-        @F.arrow_udf("array<int>")
-        def run(texts: pa.Array) -> pa.Array:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode = tokenizer(file).encode
-            parts = [b"".join(encode(chunks(t.as_py() or ""))) for t in texts]
-            ends = np.cumsum([0] + [len(p) // 4 for p in parts], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), np.int32)))
-
-        return run.asNondeterministic()(text)
-
-    def decode(self, ids: Column) -> Column:
-        """Text of token ids; empty for a null or empty array."""
+            for batch in batches:
+                for part in slices(batch, pc.binary_length(batch[text]).fill_null(0).to_numpy()):
+                    tokens = [b"".join(encode(chunks(t.as_py() or ""))) for t in part[text]]
+                    ends = np.cumsum([0] + [len(t) // 4 for t in tokens], dtype=np.int32)
+                    column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), np.int32)))
+                    yield part.drop_columns([text]).append_column(ids, column)
+
+        return rows.mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+
+    def decoded(self, rows: DataFrame, ids: str = "ids", text: str = "decoded") -> DataFrame:
+        """``rows`` with the text of their token ids as a further column; empty for a null or
+        empty array."""
         file = self.file
 
-        @F.arrow_udf("string")
-        def run(rows: pa.Array) -> pa.Array:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             decode = tokenizer(file).decode
-            return pa.array(["".join(decode(r.values.to_pylist() if r.is_valid else [])) for r in rows], pa.string())
+            for batch in batches:
+                for part in slices(batch, 4 * pc.list_value_length(batch[ids]).fill_null(0).to_numpy().astype(np.int64)):
+                    texts = ["".join(decode(r.values.to_pylist() if r.is_valid else [])) for r in part[ids]]
+                    yield part.append_column(text, pa.array(texts, pa.string()))
 
-        return run(ids)
+        return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(text, T.StringType())]))
 
 
 _loaded: dict[int, Tokenizer] = {}

@@ -39,9 +39,8 @@ def text_token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None
     ids_sha256, decoded_sha256.  ``vocabulary`` defaults to the word-level file in the folder
     named by TOKENIZER_DIR."""
     codec = bpe.Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    coded = read_table(spark, sf_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    coded = coded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
-    return coded.select(
+    coded = codec.encoded(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return codec.decoded(coded).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
