@@ -2,13 +2,16 @@
 
 A passage and a template are compared by the Dice coefficient of their word pairs: twice the
 number of common pairs over the sum of both numbers.  It can only reach the threshold when both
-have similar numbers of pairs, so most templates are ruled out by size alone.  Everything is
+have similar numbers of pairs, so most templates are ruled out by size alone, and only when the
+passage has one of a few words that no notice of the template can do without.  Everything is
 Spark SQL expressions.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +53,22 @@ def word_pairs(text: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+def needed_words(text: str, ratio: float) -> set[str]:
+    """Words of which a passage must have at least one to be alike enough to the template.
+
+    Such a passage holds at least 1/``ratio`` of the template's pairs, so words that occur in
+    more than the rest of them can't all be missing.  Long words come first, as they are rare.
+    """
+    left, chosen = word_pairs(text), set()
+    spare = len(left) / ratio
+    for word in sorted({w for pair in left for w in pair.split()}, key=lambda w: (-len(w), w)):
+        if len(left) < spare:
+            break
+        chosen.add(word)
+        left = {pair for pair in left if word not in pair.split()}
+    return chosen
+
+
 def template_pairs(spark: SparkSession, templates) -> DataFrame:
     """One row per word pair of each template: (template, license, pairs, pair)."""
     rows = [(i, name, len(word_pairs(text)), pair) for i, (name, text) in enumerate(templates) for pair in sorted(word_pairs(text))]
@@ -73,14 +92,20 @@ def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) ->
     passage.
     """
     known = template_pairs(docs.sparkSession, templates)
-    ratio = (2 - least) / least  # how many times larger one set of pairs may be
+    ratio = (2 - least) / least + 1e-9  # how many times larger one set of pairs may be, rounding allowed for
     sizes = [len(word_pairs(text)) for _, text in templates]
+    needed = sorted(set().union(*[needed_words(text, ratio) for _, text in templates]))
+    # One pass of lower() for all words; a single regular expression is ten times slower.
+    promising = F.exists(F.array(F.lower("text")), lambda t: reduce(or_, [F.contains(t, F.lit(word)) for word in needed]))
 
+    docs = docs.where(promising)
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(passages(F.col("text"))).alias("passage", "text"))
+    found = found.where(promising)
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), " ")
-    found = found.select("row", "doc_id", "passage", words.alias("words")).where(F.size("words") > min(sizes) / ratio)
-    pairs = F.array_distinct(F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b)))
-    found = found.select("row", "doc_id", "passage", pairs.alias("found")).withColumn("size", F.size("found"))
+    pairs = lambda w: F.array_distinct(F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    # Exploded from an array of one, as Spark would work out a plain column anew in every filter on it.
+    found = found.select("row", "doc_id", "passage", F.explode(F.transform(F.array(words), pairs)).alias("found"))
+    found = found.withColumn("size", F.size("found"))
     found = found.where(F.col("size").between(min(sizes) / ratio, max(sizes) * ratio))
 
     common = found.select("row", "doc_id", "passage", "size", F.explode("found").alias("pair")).join(F.broadcast(known), "pair")
