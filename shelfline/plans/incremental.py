@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..operators.merge import upsert_latest
+from ..operators.merge import read_latest, upsert_latest
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import REPORT_KEY, SALES_COLUMNS
 from ..sources import files
@@ -78,7 +78,7 @@ def latest_report_upsert(
     df = sales(spark, source_dir)
     target = target or fresh_dir(spark, "latest_reports")
     apply_loads_latest(spark, df, target, period)
-    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+    return read_latest(spark, target, df.schema, partition_by="week_start")
 
 
 LATEST_REPORT_UPSERT_SQL = (

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators import merge
 from shelfline.plans import analytics, cleaning, consolidated, features, incremental, model, profiling, storage
 from shelfline.schema import SALES_COLUMNS
 from shelfline.sources.tables import sales
@@ -177,6 +178,30 @@ def test_upsert_is_idempotent(spark, odd, tmp_path):
     assert_same_rows(again, first)
 
 
+def test_merge_stopped_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    target, kind = str(tmp_path / "merged"), "id int, week string, version int"
+    table = lambda: sorted(map(tuple, merge.read_latest(spark, target, old.schema, "week").collect()), key=str)
+    apply = lambda batch: merge.upsert_latest(spark, target, batch, ["id", "week"], [F.col("version")], "week")
+    old = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, None, 1)], kind)
+    new = spark.createDataFrame([(1, "a", 2), (2, "a", 0), (5, None, 1), (6, "c", 1)], kind)
+    assert table() == []
+    apply(old)
+    before = table()
+    assert before == sorted(map(tuple, old.collect()), key=str)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "commit_versions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            apply(new)
+    assert table() == before
+    for _ in range(2):  # a replay, and one more
+        apply(new)
+        assert table() == [(1, "a", 2), (2, "a", 1), (3, "b", 1), (4, None, 1), (5, None, 1), (6, "c", 1)]
+
+
 def test_incremental_resume_after_half_written_batch(spark, sf0001, tmp_path):
     target = str(tmp_path / "inc")
     df = sales(spark, sf0001)
