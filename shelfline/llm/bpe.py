@@ -13,6 +13,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ CACHED = 200_000
 SLICE = 1 << 21
 # Characters of a text that are split into words at a time.
 CHUNK = 1 << 16
+# Tokens turned into text at a time.
+DECODED = 4096
 SPACES = regex.compile(r"\p{White_Space}+")
 # str.split takes these for white space, though Unicode doesn't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -172,7 +175,7 @@ class Tokenizer:
         return SPACES.split(text) if SEPARATORS.search(text) else text.split()
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text of token ids, token by token.
+        """The text of token ids, a few thousand tokens at a time.
 
         With a byte-level decoder, bytes become text once a character is whole; bytes that are
         no UTF-8 become U+FFFD.  Without a decoder, tokens are written out with a space
@@ -180,13 +183,13 @@ class Tokenizer:
         """
         if not self.byte_level:
             between = ""
-            for i in ids:
-                yield between + self.tokens[i]
+            for some in batched(ids, DECODED):
+                yield between + " ".join(map(self.tokens.__getitem__, some))
                 between = " "
             return
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            yield state.decode(bytes(self.bytes[c] for c in self.tokens[i]))
+        for some in batched(ids, DECODED):
+            yield state.decode(bytes(self.bytes[c] for i in some for c in self.tokens[i]))
         yield state.decode(b"", True)
 
 
@@ -235,7 +238,7 @@ class Codec:
             decode = tokenizer(file).decode
             for batch in batches:
                 for part in slices(batch, 4 * pc.list_value_length(batch[ids]).fill_null(0).to_numpy().astype(np.int64)):
-                    texts = ["".join(decode(r.values.to_pylist() if r.is_valid else [])) for r in part[ids]]
+                    texts = ["".join(decode(r.values.to_numpy().tolist() if r.is_valid else [])) for r in part[ids]]
                     yield part.append_column(text, pa.array(texts, pa.string()))
 
         return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(text, T.StringType())]))
