@@ -178,8 +178,9 @@ def test_mix_reaches_its_targets(spark):
 
 def test_licenses_by_dice(spark):
     texts = ["x\nReleased under the MIT License.\ny", "released UNDER the  mit licence", "Licensed under the Apache License, Version 2.0", prose(9, 50), None, ""]
-    found = {r.doc_id: (r.license, round(r.similarity, 3)) for r in license_scan.license_notices(table(spark, texts)).collect()}
-    assert found == {0: ("MIT", 1.0), 2: ("Apache-2.0", 1.0)}
+    found = {(r.doc_id, r.passage): (r.license, round(r.similarity, 3)) for r in license_scan.license_notices(table(spark, texts)).collect()}
+    # The first text counts by its second line and, just at the threshold, as a whole.
+    assert found == {(0, 1): ("MIT", 1.0), (0, 3): ("MIT", 0.8), (2, 0): ("Apache-2.0", 1.0)}
 
 
 @pytest.mark.parametrize("texts", [[], ODD], ids=["empty", "odd"])
