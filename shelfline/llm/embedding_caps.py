@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 A filter is a direction; a vector passes it when it lies in the cap around it.  Directions are
-product codes: one random codeword for each half of the dimensions, so a vector finds all
-directions it passes by combining the best codewords of both.  Vectors that are close pass
-common filters; those that meet in one are compared exactly.
+product codes: each is the sum of two random codewords, one from either of two lists, so a
+vector finds all directions it passes by combining the best codewords of both.  Codewords cover
+all dimensions, so it makes no difference in which of them a vector has its length.  Vectors
+that are close pass common filters; those that meet in one are compared exactly.
 
 A single product code leaves some vectors without any filter, because all its directions share
-few codewords.  With 32 small ones, no pair at cosine 0.98 was missed in 4,000.
+few codewords.  With 32 small ones, one or two pairs at cosine 0.98 were missed in 20,000.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.common import candidate_groups, components, map_groups, saved
 
 # Vectors of a label expected by chance in one filter at most, filters that a vector passes on
-# average, and product codes with the least number of codewords for each half.
+# average, and product codes with the least number of codewords in each of their lists.
 CROWD, PASSED, CODES, WORDS = 32, 32, 32, 32
 # Vectors per block of a crowded filter.
 BLOCK = 1_000
@@ -33,7 +34,7 @@ BLOCK = 1_000
 @dataclass(frozen=True)
 class Caps:
     """Filter directions for vectors of ``dimensions``: CODES product codes of ``words``
-    codewords for each half, and the least inner product with a direction that passes."""
+    codewords in each list, and the least inner product with a direction that passes."""
 
     dimensions: int
     words: int
@@ -47,12 +48,12 @@ class Caps:
 
     def passed(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``x`` (unit vectors), ascending, and the filters they pass."""
-        draw, half = np.random.RandomState(11), self.dimensions // 2
+        draw = np.random.RandomState(11)
         rows, filters = [], []
         for code in range(CODES):
-            first = x[:, :half] @ draw.standard_normal((self.words, half)).T
-            second = x[:, half:] @ draw.standard_normal((self.words, self.dimensions - half)).T
-            # Only codewords that pass with the best one of the other half go on.
+            words = draw.standard_normal((2 * self.words, self.dimensions)) / math.sqrt(2)
+            first, second = np.split(x @ words.T, 2, axis=1)
+            # Only codewords that pass with the best one of the other list go on.
             row, word = np.nonzero(first + second.max(axis=1, keepdims=True) >= self.least)
             at, other = np.nonzero(first[row, word][:, None] + second[row] >= self.least)
             rows.append(row[at])

@@ -126,6 +126,18 @@ def test_embeddings_match_brute_force(spark):
     assert {r.vec_id: r.n_links for r in out if r.vec_id < 900} == {i: close[i].sum() - 1 for i in range(len(x))}
 
 
+def test_embeddings_that_are_zero_in_one_half_match_brute_force(spark):
+    draw = np.random.default_rng(12)
+    x = np.zeros((400, 64))
+    x[:200, :32] = draw.standard_normal((200, 32))
+    x[200:, :32] = x[:200, :32] + 0.15 * draw.standard_normal((200, 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.98
+    assert close.sum() > 500
+    out = embedding_caps.near_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in out} == {i: close[i].sum() - 1 for i in range(len(x))}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_match_the_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
