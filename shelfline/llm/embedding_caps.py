@@ -19,6 +19,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ class Caps:
 
 
 def near(table: pa.Table, similarity: float) -> pa.Table:
-    """Links within groups, as (node, links, root).
+    """Links within groups, each of vectors of one length, as (node, links, root).
 
     ``links`` counts copies of other vectors linked to the node, leaving out pairs that also
     meet in a filter of a smaller number, where they are counted.  ``root`` is the smallest
@@ -72,13 +73,14 @@ def near(table: pa.Table, similarity: float) -> pa.Table:
     """
     groups, nodes = table["group"].to_numpy(), table["node"].to_numpy()
     sides, copies, here = table["side"].to_numpy(), table["copies"].to_numpy(), table["filter"].to_numpy()
-    x = np.stack(table["embedding"].to_numpy()).astype(float)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    values = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table["embedding"].chunks]).astype(float)
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(table["embedding"]).to_numpy(), dtype=np.int64)))
     filters = table["filters"].to_pylist()
     cuts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True]))).tolist()
     out: list[list[np.ndarray]] = [[], [], []]
     for start, end in zip(cuts, cuts[1:]):
-        own, side = x[start:end], sides[start:end]
+        own, side = values[ends[start] : ends[end]].reshape(end - start, -1), sides[start:end]
+        own = own / np.linalg.norm(own, axis=1, keepdims=True)
         close = own @ own.T >= similarity
         np.fill_diagonal(close, False)
         if side.any():  # two blocks: pairs of one block meet elsewhere
@@ -111,32 +113,33 @@ def near(table: pa.Table, similarity: float) -> pa.Table:
 def near_duplicates(vectors: DataFrame, similarity: float = 0.98) -> DataFrame:
     """Near-duplicate groups of vectors (vec_id, embedding, label).
 
-    Vectors of one label link when their cosine, in double precision, is at least
+    Vectors of one label and length link when their cosine, in double precision, is at least
     ``similarity``.  Returns vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id reachable, its own included) and kept (whether it is that one).  Vectors
     that are null, empty, zero or hold a null or non-finite component link with nothing, nor
-    do those with a null label or of another length than most.  Repeated vec_ids count as
+    do those with a null label.  Repeated vec_ids count as
     vectors of their own with one id.  A null vec_id has neither links nor a component.
     """
     sound = "vec_id is not null and label is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(embedding, x -> x != 0)"
     same = vectors.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     same = saved(same, "vectors")
-    lengths = same.groupBy(F.size("embedding").alias("size")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "size").first()
-    largest = same.groupBy("label").count().agg(F.max("count")).first()[0]
-    caps = Caps.sized(lengths["size"] if lengths else 1, largest or 0)
+    # One row per length that occurs: the most vectors of it under one label.
+    crowds = same.groupBy("label", F.size("embedding").alias("length")).count().groupBy("length").agg(F.max("count")).collect()
+    caps = {length: Caps.sized(length, most) for length, most in crowds}
 
     def pass_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            x = np.stack(batch["embedding"].to_numpy(zero_copy_only=False)).astype(float)
-            rows, found = caps.passed(x / np.linalg.norm(x, axis=1, keepdims=True))
-            ends = np.searchsorted(rows, np.arange(len(x) + 1)).astype(np.int32)
-            yield batch.append_column("filters", pa.ListArray.from_arrays(pa.array(ends), pa.array(found)))
+            lengths = pc.list_value_length(batch["embedding"])
+            for length in lengths.unique().to_pylist():
+                part = batch.filter(pc.equal(lengths, length))
+                x = np.stack(part["embedding"].to_numpy(zero_copy_only=False)).astype(float)
+                rows, found = caps[length].passed(x / np.linalg.norm(x, axis=1, keepdims=True))
+                ends = np.searchsorted(rows, np.arange(len(x) + 1)).astype(np.int32)
+                yield part.append_column("filters", pa.ListArray.from_arrays(pa.array(ends), pa.array(found)))
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in same.dtypes)
-    passed = same.where(F.size("embedding") == caps.dimensions).mapInArrow(pass_filters, f"{kinds}, filters array<long>")
-    buckets = passed.select("*", F.explode("filters").alias("filter")).withColumn("bucket", F.struct("label", "filter"))
+    passed = same.mapInArrow(pass_filters, f"{kinds}, filters array<long>")
+    buckets = passed.select("*", F.explode("filters").alias("filter")).withColumn("bucket", F.struct("label", F.size("embedding"), "filter"))
     found = saved(map_groups(candidate_groups(buckets.drop("label"), BLOCK, merge=False), lambda table: near(table, similarity), "node long, links long, root long"), "vector-links")
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = same.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")

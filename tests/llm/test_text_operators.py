@@ -138,6 +138,21 @@ def test_embeddings_that_are_zero_in_one_half_match_brute_force(spark):
     assert {r.vec_id: r.n_links for r in out} == {i: close[i].sum() - 1 for i in range(len(x))}
 
 
+def test_embeddings_of_every_length_link_with_their_own_kind(spark):
+    draw = np.random.default_rng(13)
+    vectors = []
+    for length, n in ((16, 60), (24, 20), (1, 2)):
+        base = draw.standard_normal((n, length))
+        vectors += [*base, *(base * 2 + 0.02 * draw.standard_normal((n, length)))]
+    unit = [v / np.linalg.norm(v) for v in vectors]
+    close = np.array([[len(a) == len(b) and a @ b >= 0.98 for b in unit] for a in unit])
+    draw.shuffle(order := np.arange(len(vectors)))
+    rows = [(int(i), vectors[i].tolist(), 0) for i in order]
+    out = embedding_caps.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in out} == {i: close[i].sum() - 1 for i in range(len(vectors))}
+    assert {r.vec_id: r.component_id for r in out} == reached(range(len(vectors)), lambda a, b: close[a, b])
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_match_the_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
