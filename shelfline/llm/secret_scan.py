@@ -24,7 +24,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Parts of names and how surely a value under such a name is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9, "token": 0.9, "apikey": 0.9, "privatekey": 1.0, "accesskey": 0.9, "auth": 0.7}
-HINT = re.compile("passw|passphrase|pwd|secret|credential|token|api.?key|private.?key|access.?key|auth", re.A | re.I)
+# Whether a text can hold such a name at all; names may have separators anywhere.
+HINT = re.compile("|".join(r"[\W_]*".join(part) for part in SENSITIVE), re.A | re.I)
 ACCEPT = 0.5
 
 # name = value, "name": value, name := value, name => value; also name["key"] = value

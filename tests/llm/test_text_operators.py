@@ -101,6 +101,14 @@ def test_secrets_follow_constants(spark):
     assert secret_scan.found_secrets(None) == []
 
 
+@pytest.mark.parametrize("part", secret_scan.SENSITIVE)
+def test_secrets_under_names_with_separators(part):
+    # Made-up credentials.
+    for name in (part, "_".join(part), "__".join(part).upper(), f"{part[:4]}_{part[4:]}", f"{part[:3]}.-{part[3:]}"):
+        text = f'{name} = "f9Xq27LmZt41"'
+        assert "f9Xq27LmZt41" in [text[a:b] for kind, a, b, _ in secret_scan.found_secrets(text) if kind == "literal"], name
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     draw, rows, true = random.Random(5), [], {}
     for i in range(300):
