@@ -27,9 +27,11 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "sec
 # Whether a text can hold such a name at all; names may have separators anywhere.
 HINT = re.compile("|".join(r"[\W_]*".join(part) for part in SENSITIVE), re.A | re.I)
 ACCEPT = 0.5
+# Characters of a value from which on their counts are scaled down.
+HUGE = 2**64
 
 # name = value, "name": value, name := value, name => value; also name["key"] = value
-PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,127})["']?(?:\[["']([\w.$-]{1,128})["']\])?[ \t]*(?::=|=>|=(?![=~])|:(?!//|:))[ \t]*""", re.A)
+PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?(?:\[["']([\w.$-]+)["']\])?[ \t]*(?::=|=>|=(?![=~])|:(?!//|:))[ \t]*""", re.A)
 TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;+(){}\[\]<>]+)""")
 PLUS = re.compile(r"[ \t]*(?:\+|\.(?=[ \t]*[\"']))[ \t]*")
 
@@ -40,13 +42,14 @@ def sensitivity(name: str) -> float:
     return max((weight for part, weight in SENSITIVE.items() if part in plain), default=0.0)
 
 
-def strength(literal: str) -> float:
-    """0 to 1: how much a literal looks drawn rather than written, by length and entropy."""
-    if len(literal) < 8:
+def strength(signs: Counter[str]) -> float:
+    """0 to 1: how much a literal of these characters looks drawn rather than written, by
+    length and entropy."""
+    n = sum(signs.values())
+    if n < 8:
         return 0.0
-    n = len(literal)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
-    mixed = any(c.isdigit() for c in literal) + any(c.isalpha() for c in literal) + any(not c.isalnum() for c in literal)
+    bits = -sum(share * math.log2(share) for c in signs.values() if (share := c / n))
+    mixed = any(map(str.isdigit, signs)) + any(map(str.isalpha, signs)) + any(not c.isalnum() for c in signs)
     return min(1.0, bits / 3.0) * (1.0 if mixed > 1 else 0.4)
 
 
@@ -66,23 +69,38 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, bool
 
 
 def assigned_literals(text: str) -> list[tuple[str, int, int, float]]:
-    """Spans of literals that reach a sensitive name, with their scores."""
-    known: dict[str, tuple[list[tuple[int, int]], str]] = {}
-    best: dict[tuple[int, int], float] = {}
+    """Spans of literals that reach a sensitive name, with their scores.
+
+    A value refers to the constants it is put together from, which all come before it.  Scores
+    go from the values of sensitive names back to those, each visited once, however often and
+    through however many names a literal is used.
+    """
+    latest: dict[str, int] = {}
+    values: list[tuple[list[tuple[int, int]], set[int], Counter[str]]] = []
+    scores: list[float] = []
     for name, terms in assignments(text):
-        spans, value = [], ""
+        spans, constants, signs = [], set(), Counter()
         for literal, start, end, quoted in terms:
-            if not quoted and literal in known:
-                found, constant = known[literal]
-                spans, value = spans + found[:8], value + constant[:512]
+            if not quoted and literal in latest:
+                constants.add(latest[literal])
+                signs.update(values[latest[literal]][2])
             else:
-                spans, value = spans + [(start, end)], value + literal[:512]
-        known[name] = spans[:8], value[:512]
-        if weight := sensitivity(name):
-            score = weight * strength(value)
-            for span in spans:
-                best[span] = max(best.get(span, 0.0), score)
-    return [("literal", start, end, score) for (start, end), score in best.items() if score >= ACCEPT and end > start]
+                spans.append((start, end))
+                signs.update(literal)
+        if sum(signs.values()) > HUGE:  # constants that double again and again: shares are all that matters
+            signs = Counter({c: n // 2**32 + 1 for c, n in signs.items()})
+        latest[name] = len(values)
+        values.append((spans, constants, signs))
+        weight = sensitivity(name)
+        scores.append(weight * strength(signs) if weight else 0.0)
+    found = []
+    for at in reversed(range(len(values))):
+        (spans, constants, _), score = values[at], scores[at]
+        for constant in constants:
+            scores[constant] = max(scores[constant], score)
+        if score >= ACCEPT:
+            found += [("literal", start, end, score) for start, end in spans if end > start]
+    return found
 
 
 def found_secrets(text: str | None) -> list[tuple[str, int, int, float]]:

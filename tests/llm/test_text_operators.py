@@ -109,6 +109,22 @@ def test_secrets_under_names_with_separators(part):
         assert "f9Xq27LmZt41" in [text[a:b] for kind, a, b, _ in secret_scan.found_secrets(text) if kind == "literal"], name
 
 
+def test_secrets_of_many_parts_and_long_names():
+    # Made-up credentials.
+    parts = [f"{i}q{chr(97 + i)}Z" for i in range(20)]
+    long = "a" * 600 + "".join(chr(48 + i % 75) for i in range(3_000)).replace("\\", "/")
+    texts = {
+        "K = " + " + ".join(f'"{p}"' for p in parts) + "\nJ = K\npassword = J": parts,
+        "\n".join(f'P{i} = "{p}"' for i, p in enumerate(parts)) + "\ntoken = " + " + ".join(f"P{i}" for i in range(20)): parts,
+        "settings." * 40 + 'password = "f9Xq27LmZt41"': ["f9Xq27LmZt41"],
+        f"secret = '{long.replace(chr(39), '/')}'": [long.replace("'", "/")],
+        'a = "x7"\n' + "a = a + a\n" * 3_000 + "pwd = a": [],
+    }
+    for text, secrets in texts.items():
+        found = [text[a:b] for kind, a, b, _ in secret_scan.found_secrets(text) if kind == "literal"]
+        assert found == secrets
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark):
     draw, rows, true = random.Random(5), [], {}
     for i in range(300):
