@@ -23,6 +23,15 @@ from shelfline.llm.common import saved
 
 MEASURES = 14
 BINS = 200
+# Words among which repeats count, as longer texts repeat more words anyway.
+STRETCH = 1_000
+
+
+def variety(words: list[str]) -> float:
+    """Mean share of different words over all stretches of STRETCH words.  The last one ends
+    with the text and may overlap the one before, so all are equally long."""
+    starts = [*range(0, len(words) - STRETCH, STRETCH), max(0, len(words) - STRETCH)]
+    return sum(len(set(words[i : i + STRETCH])) for i in starts) / len(starts) / min(len(words), STRETCH)
 
 
 def measures(text: str | None) -> list[float]:
@@ -42,7 +51,7 @@ def measures(text: str | None) -> list[float]:
     bare = sum(not w[0].isalnum() for w in words) / n
     marked = sum(not w[-1].isalnum() for w in words) / n
     length = sum(map(len, words)) / n
-    few = math.sqrt(len(set(words[:1000])) / min(n, 1000))
+    few = math.sqrt(variety(words))
     return [1.0, *(min(1.0, 4 * float(k)) for k in kinds[1:]), repeats, shouted, bare, marked, min(1.0, length / 16), few, min(1.0, 8 * float(kinds[3])), 1 / (1 + n)]
 
 

@@ -91,6 +91,14 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_word_variety_covers_the_whole_text():
+    fresh = [f"w{i}" for i in range(2_500)]
+    assert quality.variety(fresh[:10]) == quality.variety(fresh[:1_000]) == quality.variety(fresh) == 1
+    start = " ".join(fresh[:1_000])
+    whole, repeated = quality.measures(start + " " + " ".join(fresh[1_000:2_000])), quality.measures(start + " same old words again" * 250)
+    assert repeated[11] < 0.8 * whole[11]
+
+
 def test_secrets_follow_constants(spark):
     # Made-up credentials.
     text = 'KEY_PART = "f9Xq27LmZt41"\ncolor = "b1Ue99QwErTy"\ndb.Password := KEY_PART\nurl: http://x token="abc"'
