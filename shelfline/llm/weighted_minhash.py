@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
+# The standard error of a likeness is 0.06 at most.
+SAMPLES = 64
 # Samples computed for a word in one row: few enough for the JVM to compile the code.
 TOGETHER = 8
 

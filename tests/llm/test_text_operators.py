@@ -143,6 +143,7 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     marks = weighted_minhash.fingerprints(spark.createDataFrame(rows, "id int, a string, b string"), "id", ["a", "b"])
     near = {r.id: r.near for r in marks.select("id", weighted_minhash.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
     assert abs(np.mean([near[i] - true[i] for i in true])) < 0.02
+    assert np.std([near[i] - true[i] for i in true]) < 0.07
 
 
 def test_embeddings_match_brute_force(spark):
