@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..llm.common import running_total
 from ..schema import DECLARED_CSV_SCHEMA
 from ..workspace import fresh_dir, qualified
 
@@ -45,12 +46,16 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text lines of files stored under ``<path>/file_id=<id>/``, numbered from 1 in
-    each file: (file_id, line_no, line).  A file is read by one task, so this suits feeds of
-    many files of moderate size."""
-    text = F.regexp_replace("value", r"\n\z", "")
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select(F.col("file_id").cast("long"), F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    return lines.select("file_id", (F.col("pos") + 1).alias("line_no"), "line")
+    each file: (file_id, line_no, line).
+
+    A large file is read in blocks by many tasks.  A line's number is its place in its block
+    after the lines of the blocks before.
+    """
+    block = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_block_start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select("file_id", F.col("value").alias("line"), *block)
+    lines = lines.withColumns({"at": F.monotonically_increasing_id(), "one": F.lit(1)})
+    lines = running_total(lines, "file_path", "file_block_start", ["at"], "one", "earlier")
+    return lines.select(F.col("file_id").cast("long"), (F.col("earlier") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_csv_quarantine(

@@ -172,6 +172,24 @@ def test_typed_and_inferred_csv_files(spark, tmp_path):
     assert dict(inferred.dtypes)["a"] == "int"
 
 
+def test_lines_of_a_large_file_are_read_in_blocks(spark, tmp_path):
+    texts = {1: [f"line {i}" + "x" * (i % 50) + "\r" * (i % 2) for i in range(3_000)], 2: ["a", "", "b", ""]}
+    for i, said in texts.items():
+        (tmp_path / f"file_id={i}").mkdir()
+        (tmp_path / f"file_id={i}" / "part.txt").write_bytes("".join(f"{line}\n" for line in said).encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = files.read_csv_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.file_id, r.line_no, r.line) for r in rows) == [(i, n, line) for i, said in texts.items() for n, line in enumerate(said, 1)]
+    assert len({r.task for r in rows if r.file_id == 1}) > 2
+
+
 def test_schema_merge_and_conflict(spark, tmp_path):
     base = str(tmp_path / "gen")
     spark.createDataFrame([(1, "a")], "id int, k string").write.parquet(base)
