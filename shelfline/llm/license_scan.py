@@ -1,21 +1,28 @@
 """Licence notices in texts, by likeness to licence templates.
 
-A passage and a template are compared by the Dice coefficient of their word pairs: twice the
-number of common pairs over the sum of both numbers.  It can only reach the threshold when both
-have similar numbers of pairs, so most templates are ruled out by size alone, and only when the
-passage has one of a few words that no notice of the template can do without.  Everything is
-Spark SQL expressions.
+A piece of text and a template are compared by the Dice coefficient of their word pairs: twice
+the number of common pairs over the sum of both numbers.  Pieces are whole passages, their
+sentences, and the windows of words around common pairs, so a notice may stand anywhere in a
+passage.  The coefficient can only reach the threshold when enough of the template's pairs occur,
+and only when the passage has one of a few words that no notice of the template can do without.
+Everything is Spark SQL expressions.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Parts of the BSD licences.  The first alone doesn't tell which of them it is.
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+BSD_TERMS = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+BSD_NAMES = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
 # Notices by which texts state their licence: (licence, text).
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -26,6 +33,10 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD", BSD),
+    ("BSD-2-Clause", f"{BSD} {BSD_TERMS}"),
+    ("BSD-3-Clause", f"{BSD} {BSD_TERMS} {BSD_NAMES}"),
+    ("BSD-3-Clause", BSD_NAMES),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -70,9 +81,9 @@ def needed_words(text: str, ratio: float) -> set[str]:
 
 
 def template_pairs(spark: SparkSession, templates) -> DataFrame:
-    """One row per word pair of each template: (template, license, pairs, pair)."""
-    rows = [(i, name, len(word_pairs(text)), pair) for i, (name, text) in enumerate(templates) for pair in sorted(word_pairs(text))]
-    return spark.createDataFrame(rows, "template int, license string, pairs int, pair string")
+    """One row per word pair of each template: (template, license, pairs, no, pair)."""
+    rows = [(i, name, len(word_pairs(text)), no, pair) for i, (name, text) in enumerate(templates) for no, pair in enumerate(sorted(word_pairs(text)))]
+    return spark.createDataFrame(rows, "template int, license string, pairs int, no int, pair string")
 
 
 def passages(text: Column) -> Column:
@@ -82,14 +93,50 @@ def passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), paragraphs)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def pieces(hits: Column, sentences: Column, pairs: Column, ratio: float) -> Column:
+    """Sentences and word windows of a passage, compared with a template of ``pairs`` pairs.
+
+    ``hits`` are the common pairs in order, as (at, no): place in the passage and number in the
+    template; ``sentences`` are the numbers of words of the sentences.  A window begins and ends
+    with a common pair and counts as at least as long as the template.  Returns (weight,
+    similarity, first, last), the best window for each beginning.
+    """
+    most = F.ceil(pairs * ratio).cast("int")
+
+    def compared(inside: Column, size: Column) -> Column:
+        count = F.size(F.array_distinct(inside["no"]))
+        similarity = 2 * count / (size + pairs)
+        return F.struct((count * similarity).alias("weight"), similarity.alias("similarity"), F.get(inside["at"], F.lit(0)).alias("first"), F.element_at(inside["at"], -1).alias("last"))
+
+    def window(hit: Column, i: Column) -> Column:
+        near = F.filter(F.slice(hits, i + 1, most), lambda h: h["at"] < hit["at"] + most)
+        ends = lambda near: F.transform(near, lambda end, j: compared(F.slice(near, 1, j + 1), F.greatest(pairs, end["at"] - hit["at"] + 1)))
+        return once(near, lambda near: F.when(F.size(near) >= pairs / ratio, F.array_max(ends(near))))
+
+    begins = F.aggregate(sentences, F.array(F.lit(0)), lambda known, n: F.concat(known, F.array(F.element_at(known, -1) + n)))
+
+    def sentence(n: Column, begin: Column) -> Column:
+        inside = F.filter(hits, lambda h: (h["at"] >= begin) & (h["at"] < begin + n - 1))
+        return once(inside, lambda inside: F.when(F.size(inside) >= pairs / ratio, compared(inside, n - 1)))
+
+    whole = F.zip_with(sentences, F.slice(begins, 1, F.size(sentences)), sentence)
+    return F.filter(F.concat(F.transform(hits, window), whole), lambda piece: piece.isNotNull())
+
+
 def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) -> DataFrame:
     """The licence notices in documents (doc_id, text): doc_id, passage (its number among the
     lines and then the paragraphs, from 0), license and similarity.
 
     A passage counts when its Dice coefficient with a template is ``least`` or more; it gets
-    the licence of the most similar one, by name where several are.  Documents without a
-    notice, with an empty or null text have no row.  Repeated rows give one row for each
-    passage.
+    the licence of the most similar one, by name where several are.  Elsewhere in a passage,
+    sentences and word windows count in the same way, and of those that overlap the one with
+    most in common with its template.  A passage has one row for each licence.  Documents
+    without a notice, with an empty or null text have no row.  Repeated rows count each.
     """
     known = template_pairs(docs.sparkSession, templates)
     ratio = (2 - least) / least + 1e-9  # how many times larger one set of pairs may be, rounding allowed for
@@ -101,16 +148,27 @@ def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) ->
     docs = docs.where(promising)
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(passages(F.col("text"))).alias("passage", "text"))
     found = found.where(promising)
-    words = F.split(F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), " ")
-    pairs = lambda w: F.array_distinct(F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    # An S, which no text in lower case has, marks the first word of a sentence.
+    marked = F.regexp_replace(F.lower("text"), r"""[.!?]["')]*\s[^a-z0-9]*""", " S")
+    marked = F.trim(F.regexp_replace(marked, "[^a-z0-9S]+", " "), F.lit(" S"))
+    pairs = lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
+    counts = lambda t: F.transform(F.split(t, " S"), lambda s: F.size(F.split(s, " ")))
+    read = lambda t: F.struct(once(F.split(F.replace(t, F.lit("S"), F.lit("")), " "), pairs).alias("found"), counts(t).alias("sentences"))
     # Exploded from an array of one, as Spark would work out a plain column anew in every filter on it.
-    found = found.select("row", "doc_id", "passage", F.explode(F.transform(F.array(words), pairs)).alias("found"))
-    found = found.withColumn("size", F.size("found"))
-    found = found.where(F.col("size").between(min(sizes) / ratio, max(sizes) * ratio))
-
-    common = found.select("row", "doc_id", "passage", "size", F.explode("found").alias("pair")).join(F.broadcast(known), "pair")
-    common = common.where((F.col("size") >= F.col("pairs") / ratio) & (F.col("size") <= F.col("pairs") * ratio))
-    common = common.groupBy("row", "doc_id", "passage", "size", "template", "license", "pairs").count()
-    alike = common.withColumn("similarity", 2 * F.col("count") / (F.col("size") + F.col("pairs"))).where(F.col("similarity") >= least)
-    best = alike.groupBy("row", "doc_id", "passage").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
-    return best.select("doc_id", "passage", "best.license", (-F.col("best.col1")).alias("similarity"))
+    found = found.select("row", "doc_id", "passage", F.explode(F.transform(F.array(marked), read)).alias("read")).select("row", "doc_id", "passage", "read.*")
+    found = found.where(F.size("found") >= min(sizes) / ratio).withColumn("size", F.size(F.array_distinct("found")))
+
+    common = found.select("row", "doc_id", "passage", "size", "sentences", F.posexplode("found").alias("at", "pair")).join(F.broadcast(known), "pair")
+    common = common.groupBy("row", "doc_id", "passage", "template", "license", "pairs").agg(F.first("size").alias("size"), F.first("sentences").alias("sentences"), F.sort_array(F.collect_list(F.struct("at", "no"))).alias("hits"))
+    common = common.withColumn("count", F.size(F.array_distinct("hits.no"))).where(F.col("count") >= F.col("pairs") / ratio)
+
+    similarity = 2 * F.col("count") / (F.col("size") + F.col("pairs"))
+    passage = F.struct(F.lit(True).alias("whole"), similarity.alias("weight"), similarity.alias("similarity"), F.get("hits.at", F.lit(0)).alias("first"), F.element_at("hits.at", -1).alias("last"))
+    parts = F.transform(pieces(F.col("hits"), F.col("sentences"), F.col("pairs"), ratio), lambda p: F.struct(F.lit(False).alias("whole"), p["weight"], p["similarity"], p["first"], p["last"]))
+    alike = common.select("row", "doc_id", "passage", "license", F.explode(F.concat(F.array(passage), parts)).alias("piece")).where(F.col("piece.similarity") >= least)
+    ranked = F.struct((~F.col("piece.whole")).alias("part"), (-F.col("piece.weight")).alias("weight"), "license", "piece.similarity", "piece.first", "piece.last")
+    best = alike.groupBy("row", "doc_id", "passage").agg(F.sort_array(F.collect_set(ranked)).alias("ranked"))
+    apart = lambda kept, p: ~F.exists(kept, lambda k: (k["first"] <= p["last"]) & (p["first"] <= k["last"]))
+    kept = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, p: F.when(apart(kept, p), F.concat(kept, F.array(p))).otherwise(kept))
+    best = best.select("row", "doc_id", "passage", F.explode(kept).alias("piece"))
+    return best.groupBy("row", "doc_id", "passage", "piece.license").agg(F.max("piece.similarity").alias("similarity")).drop("row")

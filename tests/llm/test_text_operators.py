@@ -243,6 +243,24 @@ def test_licenses_by_dice(spark):
     assert found == {(0, 1): ("MIT", 1.0), (0, 3): ("MIT", 0.8), (2, 0): ("Apache-2.0", 1.0)}
 
 
+def test_licenses_inside_longer_passages(spark):
+    mit = next(text for name, text in license_scan.TEMPLATES if name == "MIT" and len(text) > 100)
+    wrapped = "\n".join(" * " + " ".join(mit.split()[i : i + 9]) for i in range(0, len(mit.split()), 9))
+    bsd = " ".join((license_scan.BSD, license_scan.BSD_TERMS, license_scan.BSD_NAMES))
+    texts = {
+        "Copyright 2024 Jane Doe. Released under the MIT License.": {"MIT"},
+        f"{prose(10, 300)} released under the MIT License": {"MIT"},
+        f"/*\n * {prose(11, 80)}\n{wrapped}\n * {prose(12, 80)}\n */": {"MIT"},
+        f"{prose(13, 60)}. This work is licensed under the GNU General Public License. {prose(14, 60)}": {"GPL-2.0"},
+        f"Code: released under the MIT License. {prose(15, 20)}. Texts: licensed under CC BY-SA 4.0.": {"MIT", "CC-BY-SA-4.0"},
+        license_scan.BSD: {"BSD"},
+        f"{prose(16, 90)} {bsd} {prose(17, 90)}": {"BSD-3-Clause"},
+        f"{prose(18, 50)} under the license {prose(19, 50)}": set(),
+    }
+    rows = license_scan.license_notices(table(spark, list(texts))).collect()
+    assert [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
 @pytest.mark.parametrize("texts", [[], ODD], ids=["empty", "odd"])
 def test_every_stage_takes_odd_tables(spark, tmp_path, texts):
     spark.createDataFrame([(i, i % 2, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
