@@ -9,7 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import shared_root
+from ..workspace import fresh_dir, shared_root
+
+# Spark removes the shuffle files of a finished query while this is on.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextlib.contextmanager
@@ -47,6 +50,26 @@ def checkpoint_table(df: DataFrame, keep_while_saving: bool = False) -> DataFram
         kept.unpersist()
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, written to shared storage and read back.
+
+    The result no longer depends on executors or on earlier shuffles, so those files go as
+    soon as the write ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def resize_partitions(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     """Spread rows over ``n`` partitions with a round-robin shuffle, or merge partitions
     down to ``n`` without one (``coalesce`` cannot raise the count)."""

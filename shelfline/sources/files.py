@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..llm.common import running_total
+from ..operators.running import running_total
 from ..schema import DECLARED_CSV_SCHEMA
 from ..workspace import fresh_dir, qualified
 
