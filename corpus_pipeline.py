@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe, lines, mixing, quality, simhash
-from shelfline.llm.common import saved
+from shelfline.operators.layout import saved
 from shelfline.sources.tables import read_table
 
 

@@ -1,5 +1,5 @@
-"""Helpers shared by the text operators: saved intermediate tables, running totals that no
-single task has to compute, candidate groups of bounded size, and connected components."""
+"""Helpers shared by the text operators: candidate groups of bounded size, and connected
+components."""
 
 from __future__ import annotations
 
@@ -10,45 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.workspace import fresh_dir
-
-# Spark removes the shuffle files of a finished query while this is on.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once, written to shared storage and read back.
-
-    The result no longer depends on executors or on earlier shuffles, so those files go as
-    soon as the write ends.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, label)
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def running_total(df: DataFrame, group: str, chunk: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the group that come earlier.
-
-    Rows are ordered by ``chunk``, then by ``order``.  Only a chunk is ever sorted in one
-    task; what came before it is taken from the chunks' sums, so choose ``chunk`` such that
-    a group of any size spreads over many of them.  Neither column may hold nulls.
-    """
-    sums = df.groupBy(group, chunk).agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(group, chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0))
-    return df.join(sums, [group, chunk]).withColumn(out, total).drop("_before")
+from shelfline.operators.layout import saved
 
 
 def candidate_groups(buckets: DataFrame, size: int, merge: bool = True) -> DataFrame:

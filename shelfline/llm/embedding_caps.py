@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import candidate_groups, components, map_groups, saved
+from shelfline.llm.common import candidate_groups, components, map_groups
+from shelfline.operators.layout import saved
 
 # Vectors of a label expected by chance in one filter at most, filters that a vector passes on
 # average, and product codes with the least number of codewords in each of their lists.

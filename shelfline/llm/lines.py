@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import Forest, candidate_groups, components, map_groups, saved
+from shelfline.llm.common import Forest, candidate_groups, components, map_groups
+from shelfline.operators.layout import saved
 
 SHINGLE = 8
 SIMILARITY = 0.8

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import bit_reversed, running_total, saved
+from shelfline.llm.common import bit_reversed
+from shelfline.operators.layout import saved
+from shelfline.operators.running import running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"

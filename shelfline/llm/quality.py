@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import saved
+from shelfline.operators.layout import saved
 
 MEASURES = 14
 BINS = 200
