@@ -4,14 +4,19 @@ components."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.layout import saved
 
+# Vectors (column ``embedding``) that can be calculated with.
+FINITE = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+
 
 def candidate_groups(buckets: DataFrame, size: int, merge: bool = True) -> DataFrame:
     """The groups of nodes that must be compared, from rows of (bucket, node, ...).
@@ -61,6 +66,47 @@ def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
     return df.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
 
 
+def map_visits(df: DataFrame, index: Callable[[pa.Table], Any], visit: Callable[[Any, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Let visitors search the groups they name.
+
+    ``df`` has the columns ``group`` and ``visitor`` (both never null).  ``index`` gets the rows
+    of a group that are no visitors, all at once, and makes of them what ``visit`` searches for
+    some of its visitors at a time.  So a group's own rows must fit in a task, but it may have
+    any number of visitors.  Groups without own rows or without visitors give nothing.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, own, built = None, [], None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            groups, visitors = table["group"].to_numpy(), table["visitor"].to_numpy()
+            changes = np.flatnonzero((groups[1:] != groups[:-1]) | (visitors[1:] != visitors[:-1])) + 1
+            cuts = [0, *changes.tolist(), len(groups)] if len(groups) else [0]
+            for start, end in zip(cuts, cuts[1:]):
+                part = table.slice(start, end - start)
+                if groups[start] != group:
+                    group, own, built = groups[start], [], None
+                if not visitors[start]:
+                    own.append(part)
+                elif own:
+                    built = index(pa.concat_tables(own)) if built is None else built
+                    yield from visit(built, part).to_batches()
+
+    return df.repartition("group").sortWithinPartitions("group", "visitor").mapInArrow(run, schema)
+
+
+def dense(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as the rows of a matrix of doubles; shorter ones go on with zeros."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    out = np.zeros((len(vectors), width))
+    lengths = pc.list_value_length(vectors).to_numpy()
+    rows = np.repeat(np.arange(len(out)), lengths)
+    places = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[rows, places] = vectors.flatten().to_numpy()
+    return out
+
+
 class Forest:
     """Union-find over 0..n-1, used inside a task to report no link that others imply."""
 

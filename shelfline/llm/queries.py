@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import bpe, embedding_caps, license_scan, lines, mixing, quality, secret_scan, simhash
+from shelfline.llm import bpe, embedding_caps, license_scan, lines, mixing, multi_index, quality, secret_scan, simhash, vector_codes
+from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.layout import saved
+from shelfline.operators.sizing import BROADCAST_ROW_LIMIT
 from shelfline.sources.tables import read_table
 
 FOLDS = 5
@@ -87,3 +90,19 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in all documents: doc_id, passage, license, similarity."""
     return license_scan.license_notices(read_table(spark, sf_dir, "documents"), least=0.8)
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors as 16 one-byte codes: vec_id, code (hexadecimal), error, label_error (sum of
+    the errors of its label), codebooks_sha256 (digest of what the codes refer to)."""
+    coded, books = vector_codes.compressed(read_table(spark, sf_dir, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+    coded = saved(coded, "codes")
+    totals = saved(coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error")), "label-errors")
+    coded = coded.join(broadcast_if_small(totals, BROADCAST_ROW_LIMIT), F.col("label").eqNullSafe(F.col("same")))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product with every twentieth vector: query_id, rank,
+    vec_id, score."""
+    return multi_index.neighbours(read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", count=20)
