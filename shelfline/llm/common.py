@@ -3,7 +3,7 @@ components."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -66,12 +66,12 @@ def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
     return df.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
 
 
-def map_visits(df: DataFrame, index: Callable[[pa.Table], Any], visit: Callable[[Any, pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_visits(df: DataFrame, index: Callable[[pa.Table], Any], visit: Callable[[Any, pa.Table], pa.Table], schema: str, order: Sequence[str] = ()) -> DataFrame:
     """Let visitors search the groups they name.
 
     ``df`` has the columns ``group`` and ``visitor`` (both never null).  ``index`` gets the rows
     of a group that are no visitors, all at once, and makes of them what ``visit`` searches for
-    some of its visitors at a time.  So a group's own rows must fit in a task, but it may have
+    some of its visitors at a time, sorted by ``order``.  So a group's own rows must fit in a task, but it may have
     any number of visitors.  Groups without own rows or without visitors give nothing.
     """
 
@@ -92,7 +92,7 @@ def map_visits(df: DataFrame, index: Callable[[pa.Table], Any], visit: Callable[
                     built = index(pa.concat_tables(own)) if built is None else built
                     yield from visit(built, part).to_batches()
 
-    return df.repartition("group").sortWithinPartitions("group", "visitor").mapInArrow(run, schema)
+    return df.repartition("group").sortWithinPartitions("group", "visitor", *order).mapInArrow(run, schema)
 
 
 def dense(vectors: pa.ListArray | pa.ChunkedArray, width: int) -> np.ndarray:

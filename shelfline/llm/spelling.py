@@ -11,7 +11,10 @@ The trie is cut into branches for the cluster, each searched by the words that c
 
 from __future__ import annotations
 
-import numpy as np
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +27,20 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Letters go to groups by code point: a with n, b with o and so on.
 GROUPS = 13
 # Words in a branch of the trie at most, if more levels or cutting it up can help.
-BRANCH = 10_000
+BRANCH = 50_000
 # A branch is numbered by its counts, a hexadecimal digit each.
 DIGIT = 4
 # Pieces that a branch is cut into at most; they take the bits that the counts leave free.
 PIECES = 2_047
+# Different words counted in memory at a time.
+COUNTED = 100_000
 
 
 def letter_counts(word: str) -> list[int]:
-    """How many letters of each group a word has."""
+    """How many letters of each group a word has; groups of common letters come first."""
     counts = [0] * GROUPS
     for letter in word:
-        counts[ord(letter) % GROUPS] += 1
+        counts[-ord(letter) % GROUPS] += 1
     return counts
 
 
@@ -83,14 +88,13 @@ def trie(table: pa.Table) -> dict:
     return root
 
 
-def near(root: dict, word: str) -> list[tuple[str, int]]:
-    """The words of a trie that are one edit away from ``word``."""
-    counts, found = letter_counts(word), []
-    open_ = [(root, 0, 1, 1)]
+def within_budget(root: dict, counts: tuple[int, ...]) -> list[tuple[str, int]]:
+    """The words of a trie with at most one letter more and one fewer than ``counts``."""
+    found, open_ = [], [(root, 0, 1, 1)]
     while open_:
         node, level, surplus, deficit = open_.pop()
         if level == GROUPS:
-            found += [entry for entry in node if one_edit(word, entry[0])]
+            found += node
             continue
         count = counts[level]
         if count in node:
@@ -103,49 +107,71 @@ def near(root: dict, word: str) -> list[tuple[str, int]]:
 
 
 def search(root: dict, table: pa.Table) -> pa.Table:
-    """For each word with near words in the trie: how many, and the commonest."""
-    out = []
+    """For each word with others one edit away in the trie: how many, and the commonest.
+
+    Words with the same counts search the trie together.  Of what they meet, a word is compared
+    with what has the same first or last half, as one edit cannot change both.
+    """
+    alike = defaultdict(list)
     for word in table["word"].to_pylist():
-        found = near(root, word)
-        if found:
-            form, n = min(found, key=lambda entry: (-entry[1], entry[0]))
-            out.append((word, len(found), form, n))
+        alike[tuple(letter_counts(word))].append(word)
+    out = []
+    for counts, words in alike.items():
+        met = within_budget(root, counts)
+        for word in words:
+            half = (len(word) - 1) // 2
+            start, end = word[:half], word[len(word) - half :]
+            near = [e for e in met if (e[0].startswith(start) or e[0].endswith(end)) and one_edit(word, e[0])]
+            if near:
+                form, n = min(near, key=lambda entry: (-entry[1], entry[0]))
+                out.append((word, len(near), form, n))
     word, count, form, n = zip(*out) if out else ([], [], [], [])
     return pa.table({"word": pa.array(word, pa.string()), "n_near": pa.array(count, pa.int64()), "form": pa.array(form, pa.string()), "form_n": pa.array(n, pa.int64())})
 
 
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of some texts, as (run, n) with a row now and then for every word."""
+    counts: Counter = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch({"run": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    for batch in batches:
+        for text in batch["text"]:
+            counts.update(re.findall(WORD, text.as_py() or ""))
+            if len(counts) > COUNTED:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
 def word_counts(docs: DataFrame, letters: int = 5, least: int = 3) -> DataFrame:
     """The words of all texts with at least ``letters`` letters that occur at least ``least``
     times, as (word, n).  A-Z count as a-z."""
-    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("run")).groupBy("run").count()
-    words = runs.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("count").alias("n"))
-    return words.where((F.length("word") >= letters) & (F.col("n") >= least))
+    runs = docs.select("text").mapInArrow(count_runs, "run string, n long").where(F.length("run") >= letters)
+    return runs.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """For every one of the distinct ``words`` (word, n) with others one edit away: n_near, their
     number, and form and form_n, the commonest of them (the first by code point of several)."""
 
-    @F.arrow_udf("array<int>")
-    def counts(words: pa.Array) -> pa.Array:
-        return pa.array([letter_counts(word) for word in words.to_pylist()], pa.list_(pa.int32()))
+    @F.arrow_udf("long")
+    def shape(words: pa.Array) -> pa.Array:
+        return pa.array([branch(letter_counts(word)) for word in words.to_pylist()], pa.int64())
 
-    words = saved(words.withColumn("counts", counts("word")), "words")
+    words = saved(words.withColumn("shape", shape("word")), "words")
     for levels in range(1, GROUPS + 1):
-        crowd = words.groupBy(F.slice("counts", 1, levels)).count().agg(F.max("count")).first()[0] or 0
-        if crowd <= BRANCH:
+        home = F.shiftright("shape", DIGIT * (GROUPS - levels))
+        if (words.groupBy(home).count().agg(F.max("count")).first()[0] or 0) <= BRANCH:
             break
 
     @F.arrow_udf("array<long>")
-    def branches(counts: pa.Array) -> pa.Array:
-        return pa.array([reachable(c[:levels]) for c in counts.to_pylist()], pa.list_(pa.int64()))
-
-    @F.arrow_udf("long")
-    def home(counts: pa.Array) -> pa.Array:
-        return pa.array([branch(c[:levels]) for c in counts.to_pylist()], pa.int64())
+    def branches(words: pa.Array) -> pa.Array:
+        return pa.array([reachable(letter_counts(word)[:levels]) for word in words.to_pylist()], pa.list_(pa.int64()))
 
-    own = words.select("word", "n", home("counts").alias("branch"))
-    asking = words.select("word", "n", F.explode(branches("counts")).alias("branch"))
+    own = words.withColumn("branch", home)
+    asking = words.withColumn("branch", F.explode(branches("word")))
     # Branches that all levels leave too large are cut into pieces, each searched by all visitors.
     pieces = F.least(F.ceil(F.col("count") / BRANCH), F.lit(PIECES))
     large = saved(own.groupBy("branch").count().where(F.col("count") > BRANCH).select("branch", pieces.alias("pieces")), "branches")
@@ -153,9 +179,9 @@ def near_words(words: DataFrame) -> DataFrame:
     own = own.join(large, "branch", "left").withColumns({"visitor": F.lit(False), "piece": F.pmod(F.xxhash64("word"), pieces)})
     asking = asking.join(large, "branch", "left").withColumns({"visitor": F.lit(True), "piece": F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))})
     group = F.shiftleft("piece", DIGIT * GROUPS).bitwiseOR(F.col("branch"))
-    visits = own.unionByName(asking).select(group.alias("group"), "visitor", "word", "n")
+    visits = own.unionByName(asking).select(group.alias("group"), "visitor", "shape", "word", "n")
 
-    found = map_visits(visits, trie, search, "word string, n_near long, form string, form_n long")
+    found = map_visits(visits, trie, search, "word string, n_near long, form string, form_n long", ["shape"])
     commonest = F.min(F.struct((-F.col("form_n")).alias("order"), "form", "form_n")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), commonest).select("word", "n_near", "best.form", "best.form_n")
 
