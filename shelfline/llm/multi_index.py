@@ -32,7 +32,7 @@ SAMPLE, ROUNDS = 1 << 21, 8
 # in the cells that are searched.
 TRIALS, RECALL = 256, 0.95
 # Vectors searched by one task at a time.
-BLOCK = 8_192
+BLOCK = 4_096
 
 
 def centroids(halves: np.ndarray, count: int) -> np.ndarray:
@@ -182,11 +182,12 @@ def neighbours(vectors: DataFrame, queries: str, count: int = 20) -> DataFrame:
 
     # Cells lie end to end in blocks; one that is larger than a block spreads over several.
     begin = np.cumsum(sizes) - sizes
+    length = -(-rows // -(-rows // BLOCK))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = batch["cell"].to_numpy()
-            block = (begin[cell] + batch["row"].to_numpy() % sizes[cell]) // BLOCK
+            block = (begin[cell] + batch["row"].to_numpy() % sizes[cell]) // length
             yield visits(batch, np.arange(len(cell)), block, [[c] for c in cell.tolist()], False)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +196,7 @@ def neighbours(vectors: DataFrame, queries: str, count: int = 20) -> DataFrame:
             asking, blocks, cells = [], [], []
             for k, (first, second) in enumerate(zip(*index.shortfalls(dense(batch["embedding"], width)))):
                 near = np.sort(nearest_cells(first, second, number, wanted))
-                since, until = begin[near] // BLOCK, (begin[near] + sizes[near] - 1) // BLOCK
+                since, until = begin[near] // length, (begin[near] + sizes[near] - 1) // length
                 for block in np.unique(np.concatenate([since, until, *(np.arange(a, b) for a, b in zip(since, until) if b > a + 1)])).tolist():
                     asking.append(k)
                     blocks.append(block)

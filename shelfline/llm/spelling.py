@@ -24,31 +24,31 @@ from shelfline.operators.layout import saved
 
 WORD = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Letters go to groups by code point: a with n, b with o and so on.
-GROUPS = 13
+# Letters go to groups by code point: a with q, b with r and so on.
+GROUPS = 16
 # Words in a branch of the trie at most, if more levels or cutting it up can help.
 BRANCH = 50_000
-# A branch is numbered by its counts, a hexadecimal digit each.
-DIGIT = 4
+# A branch is numbered by its counts, so many bits each.
+DIGIT = 3
 # Pieces that a branch is cut into at most; they take the bits that the counts leave free.
-PIECES = 2_047
+PIECES = (1 << 63 - DIGIT * GROUPS) - 1
 # Different words counted in memory at a time.
 COUNTED = 100_000
 
 
 def letter_counts(word: str) -> list[int]:
-    """How many letters of each group a word has; groups of common letters come first."""
+    """How many letters of each group a word has."""
     counts = [0] * GROUPS
     for letter in word:
-        counts[-ord(letter) % GROUPS] += 1
+        counts[ord(letter) % GROUPS] += 1
     return counts
 
 
 def branch(counts: list[int]) -> int:
-    """The number of the branch with these first counts; those above 15 share a branch."""
+    """The number of the branch with these first counts; those above 7 share a branch."""
     number = 0
     for count in counts:
-        number = number << DIGIT | min(count, 15)
+        number = number << DIGIT | min(count, (1 << DIGIT) - 1)
     return number
 
 
