@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .layout import saved
+
 
 def running_total(df: DataFrame, group: str, chunk: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the group that come earlier.
@@ -19,3 +21,14 @@ def running_total(df: DataFrame, group: str, chunk: str, order: list[str], value
     inside = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0))
     return df.join(sums, [group, chunk]).withColumn(out, total).drop("_before")
+
+
+def total_before(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows of ``df`` that come earlier in ``order``.
+
+    Rows are sorted in ranges, one to a task, and each range starts from the sums of those
+    before it.  ``order`` should leave no ties, or their order is any.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_all": F.lit(0), "_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return running_total(saved(ranges.withColumns(place), "ranges"), "_all", "_range", ["_place"], value, out).drop(*place)

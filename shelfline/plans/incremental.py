@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..operators.merge import read_latest, upsert_latest
+from ..operators.merge import latest_per_key, merged_labels, read_latest, upsert_latest
 from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import REPORT_KEY, SALES_COLUMNS
 from ..sources import files
@@ -92,6 +92,66 @@ LATEST_REPORT_UPSERT_SQL = (
 )
 
 
+def merge_months(spark: SparkSession, df: DataFrame, target: str) -> None:
+    """Merge reports into the keyed table at ``target``, one calendar month of ``reported_at``
+    after the other, each labelled like ``2023-12``.  Months merged before are left alone, so
+    every version stays as it is."""
+    staging = fresh_dir(spark, "months")
+    files.write_partitioned(df.withColumn("month", F.date_format("reported_at", "yyyy-MM")), staging, ["month"])
+    months = {r[0] for r in spark.read.schema("month string").parquet(staging).distinct().collect()}
+    for month in sorted(months - merged_labels(spark, target)):
+        batch = spark.read.schema(df.schema).parquet(f"{staging}/month={month}")
+        upsert_latest(spark, target, batch, REPORT_KEY, latest_order(), partition_by="week_start", label=month)
+    remove_own(spark, staging)
+
+
+def sales_table_time_travel(spark: SparkSession, source_dir: str, as_of: str = "2023-12", target: str | None = None) -> DataFrame:
+    """Merge the sales reports month by month and read the table as it stood at the end of the
+    month ``as_of``, after all later months have been merged."""
+    df = sales(spark, source_dir)
+    target = target or fresh_dir(spark, "monthly_reports")
+    merge_months(spark, df, target)
+    return read_latest(spark, target, df.schema, partition_by="week_start", until=as_of)
+
+
+SALES_TABLE_TIME_TRAVEL_SQL = LATEST_REPORT_UPSERT_SQL.replace("FROM outlet_sales)", "FROM outlet_sales WHERE reported_at < TIMESTAMP '2024-01-01')")
+
+
+def sales_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's reports changed in the merged table: one row for each key reported in the
+    month, an insert or an update, with the sales before and after.
+
+    Later reports replace earlier ones, so a key's state after a month is its latest report of
+    that month.  Each key has at most a row for each month when the months are put in order.
+    """
+    month = F.date_trunc("month", "reported_at").cast("date")
+    reports = sales(spark, source_dir).select(month.alias("version_month"), *REPORT_KEY, *LATEST_FIRST)
+    latest = latest_per_key(reports, ["version_month", *REPORT_KEY], [F.col(c) for c in LATEST_FIRST])
+    order = Window.partitionBy(*REPORT_KEY).orderBy("version_month")
+    first = F.row_number().over(order) == 1
+    return latest.select(
+        "version_month",
+        *REPORT_KEY,
+        F.when(first, "insert").otherwise("update").alias("change"),
+        F.lag("sales").over(order).alias("old_sales"),
+        "sales",
+        "reported_at",
+        "load_id",
+    )
+
+
+SALES_CHANGE_FEED_SQL = """
+WITH latest AS (
+  SELECT CAST(date_trunc('month', reported_at) AS DATE) AS version_month, * FROM outlet_sales
+  QUALIFY row_number() OVER (PARTITION BY version_month, item_id, outlet_id, week_start
+    ORDER BY reported_at DESC, load_id DESC, sales DESC NULLS LAST) = 1
+)
+SELECT version_month, item_id, outlet_id, week_start, CASE WHEN row_number() OVER months = 1 THEN 'insert' ELSE 'update' END AS change,
+  lag(sales) OVER months AS old_sales, sales, reported_at, load_id
+FROM latest WINDOW months AS (PARTITION BY item_id, outlet_id, week_start ORDER BY version_month)
+"""
+
+
 class LoadLog:
     """Durable record of the committed folders of an append-only target.
 
