@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import fresh_dir, shared_root
+from ..workspace import fresh_dir
 
 # Spark removes the shuffle files of a finished query while this is on.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,24 +30,15 @@ def cached(df: DataFrame, level: StorageLevel | None = None) -> Iterator[DataFra
         persisted.unpersist()
 
 
-def checkpoint_table(df: DataFrame, keep_while_saving: bool = False) -> DataFrame:
-    """Save ``df`` eagerly to the session's checkpoint folder and cut its lineage.
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Save ``df`` to shared storage and cut its lineage.
 
-    The folder is the shared ``spark.checkpoint.dir`` (see :mod:`shelfline.workspace`);
-    the returned DataFrame reads the saved copy, so a lost executor does not force the
-    whole upstream plan to rerun.  Spark writes the files in a second job that reuses
-    the first job's shuffle output, so only the last stage runs twice.  When that stage
-    is expensive (windows, joins), ``keep_while_saving`` persists its output for the two
-    jobs and releases it afterwards.
+    The folder lies in the shared ``spark.checkpoint.dir`` (see :mod:`shelfline.workspace`); the
+    returned DataFrame reads the saved copy, so a lost executor does not force the whole upstream
+    plan to rerun.  Unlike ``DataFrame.checkpoint``, which runs the last stage a second time to
+    write its files, this computes every row once.
     """
-    shared_root(df.sparkSession)
-    if not keep_while_saving:
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    return saved(df, "checkpoint")
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:

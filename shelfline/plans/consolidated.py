@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, joins, layout, quality, ranking
+from ..operators import features, joins, quality, ranking
 from ..sources import files
 from ..sources.tables import read_table, sales
 from ..workspace import fresh_dir
@@ -23,7 +23,7 @@ def consolidated(
     salt_buckets: int = 10,
 ) -> tuple[DataFrame, dict]:
     """Quality count, outlet age, item-type join, salt, row numbers, tier factor,
-    checkpoint, flat write with schema-merged re-read, and a partitioned publish.
+    a flat table that cuts the lineage, read back with merged schemas, and a partitioned publish.
 
     Returns the published rows (read back) and the run's metrics: ``invalid_mrp`` (rows
     with ``mrp <= 0`` before the join), ``tier2_rows`` and ``zero_visibility`` (after it).
@@ -45,14 +45,14 @@ def consolidated(
         {"tier2_rows": F.col("location_tier") == "Tier 2", "zero_visibility": F.col("visibility") == 0},
         name="consolidated_after_join",
     )
-    saved = layout.checkpoint_table(observed)
+    # The flat table is the checkpoint too: what follows reads it and never ranks again.
+    flat = f"{target}/flat"
+    files.write_parquet(observed, flat)
     metrics = {"invalid_mrp": invalid_mrp, **obs.get}
+    saved = files.read_parquet_merged(spark, flat)
 
-    flat = f"{target}/flat"
-    files.write_parquet(saved, flat)
-    reread = files.read_parquet_merged(spark, flat)
     published = f"{target}/published"
-    files.write_partitioned(reread, published, ["outlet_type"])
+    files.write_partitioned(saved, published, ["outlet_type"])
     out = spark.read.schema(saved.schema).parquet(published).select(*saved.columns)
     report("sales_consolidated_job", metrics)
     return out, metrics

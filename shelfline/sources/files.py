@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ..operators.running import running_total
 from ..schema import DECLARED_CSV_SCHEMA
 from ..workspace import fresh_dir, qualified
+from .feed import schema_check
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -44,18 +45,24 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text lines of files stored under ``<path>/file_id=<id>/``, numbered from 1 in
-    each file: (file_id, line_no, line).
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of all files at or below ``path``, numbered from 1 in each file: file_path,
+    line_no, line, and the keys found in folder names.
 
     A large file is read in blocks by many tasks.  A line's number is its place in its block
     after the lines of the blocks before.
     """
     block = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_block_start")]
-    lines = spark.read.option("lineSep", "\n").text(path).select("file_id", F.col("value").alias("line"), *block)
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line").select("*", *block)
     lines = lines.withColumns({"at": F.monotonically_increasing_id(), "one": F.lit(1)})
     lines = running_total(lines, "file_path", "file_block_start", ["at"], "one", "earlier")
-    return lines.select(F.col("file_id").cast("long"), (F.col("earlier") + 1).cast("int").alias("line_no"), "line")
+    return lines.withColumn("line_no", (F.col("earlier") + 1).cast("int")).drop("file_block_start", "at", "one", "earlier")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of files stored under ``<path>/file_id=<id>/``: (file_id, line_no,
+    line)."""
+    return numbered_lines(spark, path).select(F.col("file_id").cast("long"), "line_no", "line")
 
 
 def read_csv_quarantine(
@@ -192,16 +199,13 @@ def _type_name(dt: T.DataType) -> str:
 
 
 def validate_schema(spark: SparkSession, path: str, expected: T.StructType = DECLARED_CSV_SCHEMA) -> DataFrame:
-    """Compare the inferred schema of CSV files with ``expected``, one row per column name
-    in either: ``(column_name, expected_type, actual_type, status)`` where status is ok,
-    missing, unexpected or type_mismatch.  Inference is one distributed scan."""
-    actual = {f.name: _type_name(f.dataType) for f in read_csv_inferred(spark, path).schema.fields}
-    wanted = {f.name: _type_name(f.dataType) for f in expected.fields}
-    rows = []
-    for name in list(wanted) + [n for n in actual if n not in wanted]:
-        e, a = wanted.get(name), actual.get(name)
-        status = "missing" if a is None else "unexpected" if e is None else "type_mismatch" if e != a else "ok"
-        rows.append((name, e, a, status))
-    return spark.createDataFrame(
-        rows, "column_name string, expected_type string, actual_type string, status string"
-    )
+    """Compare the CSV files at or below ``path`` with ``expected``, by each file's own header and
+    values.
+
+    One row per finding: ``(column_name, expected_type, actual_type, status, files)`` where status
+    is ok, missing, unexpected or type_mismatch, and files the number of files it holds for.  Types
+    are int, double or string.  Keys in folder names are no columns of the files.
+    """
+    lines = numbered_lines(spark, path).select(F.xxhash64("file_path").alias("file_id"), "line_no", "line")
+    found = schema_check(lines, [(f.name, _type_name(f.dataType)) for f in expected.fields])
+    return found.groupBy("column_name", "expected_type", "actual_type", "status").agg(F.count("*").alias("files"))

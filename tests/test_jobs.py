@@ -265,8 +265,8 @@ def test_compacted_write_uses_the_fewest_files(spark, sf001, tmp_path):
 
 def test_checkpointed_count_reads_the_checkpoint(spark, sf0001):
     df = storage.checkpointed_sales_count(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "outlet_sales.parquet" not in plan and "ExistingRDD" in plan
+    read = df.inputFiles()
+    assert read and all("/checkpoint-" in path for path in read)
     assert df.first().rows == sales(spark, sf0001).count()
 
 

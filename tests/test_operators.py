@@ -143,7 +143,20 @@ def test_cached_releases(spark):
 def test_checkpoint_cuts_lineage(spark):
     saved = layout.checkpoint_table(spark.range(50).withColumn("x", F.col("id") * 2))
     assert saved.count() == 50
-    assert "ExistingRDD" in saved._jdf.queryExecution().executedPlan().toString()
+    plan = saved._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Range" not in plan
+
+
+def test_checkpoint_computes_every_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    layout.checkpoint_table(spark.range(50).repartition(3).withColumn("x", counted("id"))).count()
+    assert seen.value == 50
 
 
 def test_resize_partitions(spark):
@@ -249,12 +262,14 @@ def test_empty_tables(spark):
 
 
 def test_validate_csv_file_schema(spark, tmp_path):
-    path = tmp_path / "v.csv"
-    # Made up for the test: a file with a drifted header and a mistyped column.
-    path.write_text("a,b,extra\n1,x,2.5\n2,y,3.5\n")
+    # Made up for the test: files with a drifted header and a mistyped column, in keyed folders.
+    for day, text in enumerate(["a,b,extra\n1,x,2.5\n2,y,3.5\n", "a,b,c\n1,2.5,z\n", "c,a\nz,1\n"]):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "v.csv").write_text(text)
     expected = T.StructType.fromDDL("a int, b double, c string")
-    got = {r.column_name: r.status for r in files.validate_schema(spark, str(path), expected).collect()}
-    assert got == {"a": "ok", "b": "type_mismatch", "c": "missing", "extra": "unexpected"}
+    found = lambda path: {(r.column_name, r.status): r.files for r in files.validate_schema(spark, str(path), expected).collect()}
+    assert found(tmp_path / "day=0" / "v.csv") == {("a", "ok"): 1, ("b", "type_mismatch"): 1, ("c", "missing"): 1, ("extra", "unexpected"): 1}
+    assert found(tmp_path) == {("a", "ok"): 3, ("b", "type_mismatch"): 1, ("b", "ok"): 1, ("b", "missing"): 1, ("c", "missing"): 1, ("c", "ok"): 2, ("extra", "unexpected"): 1}
 
 
 def test_small_aggregates(spark):
