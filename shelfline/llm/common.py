@@ -18,6 +18,13 @@ from shelfline.operators.layout import saved
 FINITE = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``df`` has."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name = f"{name}_"
+    return name
+
+
 def candidate_groups(buckets: DataFrame, size: int, merge: bool = True) -> DataFrame:
     """The groups of nodes that must be compared, from rows of (bucket, node, ...).
 
@@ -27,24 +34,26 @@ def candidate_groups(buckets: DataFrame, size: int, merge: bool = True) -> DataF
     bucket of more than ``size`` nodes is cut into blocks and every pair of blocks becomes a
     group of its own: all its pairs are still met, but a group holds about twice ``size``
     nodes at most.  ``side`` is 1 for nodes of the second block of a pair, else 0; two nodes
-    of one side meet in another group if their group has both sides.
+    of one side meet in another group if their group has both sides.  ``near`` is the same for
+    groups with the same smallest node, which have much in common.
     """
     whole = Window.partitionBy("bucket")
     count, members = F.count("*").over(whole), F.bit_xor(F.xxhash64("node")).over(whole) if merge else F.xxhash64("bucket")
-    marked = buckets.withColumns({"_n": count, "_members": members}).where("_n > 1").drop("bucket")
+    marked = buckets.withColumns({"_n": count, "_members": members, "_least": F.min("node").over(whole)}).where("_n > 1").drop("bucket")
     marked = marked.distinct() if merge else marked
     blocks = F.ceil(F.col("_n") / size).cast("int")
     marked = marked.withColumn("_own", F.pmod(F.xxhash64("node", F.lit("block")), blocks).cast("int"))
     marked = marked.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     first, second = F.least("_own", "_other"), F.greatest("_own", "_other")
-    named = {"group": F.xxhash64("_members", "_n", first, second), "side": (F.col("_own") > F.col("_other")).cast("int")}
-    return marked.withColumns(named).drop("_n", "_members", "_own", "_other")
+    named = {"group": F.xxhash64("_members", "_n", first, second), "near": F.xxhash64("_least", first, second), "side": (F.col("_own") > F.col("_other")).cast("int")}
+    return marked.withColumns(named).drop("_n", "_members", "_least", "_own", "_other")
 
 
-def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``function`` to whole groups of ``df`` (column ``group``, never null).
+def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, by: str = "group") -> DataFrame:
+    """Apply ``function`` to whole groups of ``df``: the rows with the same ``by``, a column
+    without nulls.
 
-    It gets Arrow tables sorted by group, each holding many whole groups, so small groups
+    It gets Arrow tables sorted by this column, each holding many whole groups, so small groups
     cost no call of their own.
     """
 
@@ -55,7 +64,7 @@ def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
             table = pa.concat_tables([rest, table]) if rest else table
             if not table.num_rows:
                 continue
-            groups = table["group"].to_numpy()
+            groups = table[by].to_numpy()
             begun = int(np.searchsorted(groups, groups[-1]))
             if begun:
                 yield from function(table.slice(0, begun)).to_batches()
@@ -63,7 +72,7 @@ def map_groups(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
         if rest:
             yield from function(rest).to_batches()
 
-    return df.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
+    return df.repartition(by).sortWithinPartitions(by).mapInArrow(run, schema)
 
 
 def map_visits(df: DataFrame, index: Callable[[pa.Table], Any], visit: Callable[[Any, pa.Table], pa.Table], schema: str, order: Sequence[str] = ()) -> DataFrame:

@@ -9,13 +9,14 @@ and position.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import Forest, candidate_groups, components, map_groups
+from shelfline.llm.common import Forest, candidate_groups, components, map_groups, unused
 from shelfline.operators.layout import saved
 
 SHINGLE = 8
@@ -87,26 +88,32 @@ def shingles(line: str) -> set[str]:
 def alike(table: pa.Table) -> pa.Table:
     """Links (a, b) that connect all lines of a group joined by a high enough similarity.
 
-    Lines that are already connected need no comparison.
+    Lines that are already connected, in this group or in another, need no comparison.
     """
+    table = table.sort_by("group")
     groups, nodes, lines = table["group"].to_numpy(), table["node"].to_numpy(), table["line"]
+    ids, first, number = np.unique(nodes, return_index=True, return_inverse=True)
     cuts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True]))).tolist()
-    a, b = [], []
+    forest, a, b = Forest(len(ids)), [], []
+
+    @cache
+    def known(i: int) -> set[str]:
+        return shingles(lines[int(first[i])].as_py())
+
     for start, end in zip(cuts, cuts[1:]):
-        sets = [shingles(line) for line in lines[start:end].to_pylist()]
-        forest = Forest(len(sets))
-        for i in range(1, len(sets)):
-            for j in range(i):
+        members = number[start:end].tolist()
+        for at, i in enumerate(members):
+            for j in members[:at]:
                 if forest.root(i) == forest.root(j):
                     continue
-                few, many = sorted((len(sets[i]), len(sets[j])))
+                few, many = sorted((len(known(i)), len(known(j))))
                 if few < SIMILARITY * many:
                     continue
-                common = len(sets[i] & sets[j])
+                common = len(known(i) & known(j))
                 if common >= SIMILARITY * (few + many - common):
                     forest.join(i, j)
-                    a.append(nodes[start + i])
-                    b.append(nodes[start + j])
+                    a.append(ids[i])
+                    b.append(ids[j])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
@@ -133,13 +140,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     groups = saved(candidate_groups(buckets, BLOCK), "line-groups")
     wanted = groups.select("node").distinct().join(first, "node").select("first.*", F.col("node").alias("_node"))
     texts = saved(lines.join(wanted, PLACE).select("node", "line"), "line-texts")
-    links = map_groups(groups.join(texts, "node").select("group", "node", "line"), alike, "a long, b long")
+    links = map_groups(groups.join(texts, "node").select("group", "near", "node", "line"), alike, "a long, b long", by="near")
 
     joined = components(links)
     members = joined.unionByName(joined.select(F.col("component").alias("node"), "component").distinct())
     members = saved(members.join(first, "node"), "line-members")
     keep = members.join(members.groupBy("component").agg(F.min("first").alias("keep")), "component").select("node", "keep")
-    kept = first.join(keep, "node", "left").select("node", F.coalesce("keep", "first").alias("keep"))
+    # Saved, so that Spark can split the copies of a very common line in the last join.
+    kept = saved(first.join(keep, "node", "left").select("node", F.coalesce("keep", "first").alias("keep")), "line-kept")
     return seen.join(kept, "node").where(F.struct(*PLACE) != F.col("keep")).select(*PLACE)
 
 
@@ -168,9 +176,10 @@ def unique_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     null.  Documents without an id stay as they are.  Repeated rows are one document: they
     lose the same lines.  ``removed`` names a column to add with the number of lines removed.
     """
-    drops = repeated_lines(docs).distinct().groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_list("line_no").alias("_drops"))
-    found = docs.join(drops, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    out = found.withColumn("text", without_lines(F.col("text"), F.col("_drops")))
+    key, drops = unused(docs, "key"), unused(docs, "drops")
+    places = repeated_lines(docs).distinct().groupBy(F.struct("doc_id", "text_key").alias(key)).agg(F.collect_list("line_no").alias(drops))
+    found = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_key"))).join(places, key, "left")
+    out = found.withColumn("text", without_lines(F.col("text"), F.col(drops)))
     if removed:
-        out = out.withColumn(removed, F.coalesce(F.size("_drops"), F.lit(0)).cast("long"))
+        out = out.withColumn(removed, F.coalesce(F.size(drops), F.lit(0)).cast("long"))
     return out.select(*docs.columns, *([removed] if removed else []))

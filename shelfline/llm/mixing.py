@@ -9,10 +9,10 @@ close to its share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import bit_reversed
+from shelfline.llm.common import bit_reversed, unused
 from shelfline.operators.layout import saved
 from shelfline.operators.running import running_total
 
@@ -56,8 +56,9 @@ def mix_schedule(docs: DataFrame, weights: list[int] = (5, 2, 1), share: float =
     """Plan a mix of ``docs`` (doc_id, source, text).
 
     Returns two tables.  The documents: row (their key), doc_id, source, text_key, size,
-    source_size, target.  The schedule: slot, row, from_word, to_word, saying which words of
-    which document fill which slot of the mix, in the order of the slots.
+    source_size, target.  The schedule: slot, row, lap, from_word, to_word, saying which words of
+    which document fill which slot of the mix, in the order of the slots.  ``lap`` counts how
+    often the source has been gone through before.
 
     A null text has no words; texts without words are in the first table only.  Repeated rows
     and repeated ids count as documents of their own.  A null source is a source.  An empty
@@ -90,16 +91,18 @@ def mix_schedule(docs: DataFrame, weights: list[int] = (5, 2, 1), share: float =
     points = plan.where("slots > 0").select("source_no", "slots", "first_point", F.explode(F.sequence(F.lit(0), F.floor(last / CHUNK_ROWS))).alias("piece")).repartition("source_no", "piece")
     points = points.select("source_no", "first_point", F.explode(F.sequence(F.col("piece") * CHUNK_ROWS, F.least(last, (F.col("piece") + 1) * CHUNK_ROWS - 1))).alias("point"))
     slotted = points.select("source_no", bit_reversed(F.col("first_point") + F.col("point"), bits).alias("slot"), F.lit(1).alias("one"))
-    slotted = slotted.withColumn("chunk", F.floor(F.col("slot") / CHUNK_ROWS))
+    # Saved, as Spark takes what is exploded from a few rows for a small table and broadcasts it.
+    slotted = saved(slotted.withColumn("chunk", F.floor(F.col("slot") / CHUNK_ROWS)), "slots")
     slotted = running_total(slotted, "source_no", "chunk", ["slot"], "one", "turn").join(plan.select("source_no", "source_size", "goal", "blocks"), "source_no")
-    slotted = slotted.select("source_no", "slot", (F.col("turn") % F.col("blocks")).alias("block"), (F.col("goal") - F.floor(F.col("turn") / F.col("blocks")) * F.col("source_size")).alias("left"))
+    lap = F.floor(F.col("turn") / F.col("blocks"))
+    slotted = slotted.select("source_no", "slot", lap.alias("lap"), (F.col("turn") % F.col("blocks")).alias("block"), (F.col("goal") - lap * F.col("source_size")).alias("left"))
 
     end = F.col("start") + F.col("size")
     pieces = placed.select("source_no", "row", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     stop = F.least(end, (F.col("block") + 1) * block_words, F.col("left"))
     schedule = slotted.join(pieces, ["source_no", "block"]).where(stop > begin)
-    schedule = schedule.select("slot", "row", (begin - F.col("start")).alias("from_word"), (stop - F.col("start")).alias("to_word"))
+    schedule = schedule.select("slot", "row", "lap", (begin - F.col("start")).alias("from_word"), (stop - F.col("start")).alias("to_word"))
     return sized.select("row", "doc_id", "source", "text_key", "size", "source_size", "target"), schedule
 
 
@@ -112,14 +115,27 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``: a document taken twice has two
-    rows; one whose last turn was cut short ends with a row of the words that were taken.
-    Documents that the mix does not take, and texts without words, have no row.  Identical
-    rows share evenly what was taken of them."""
-    shares = taken_words(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key"))
-    shares = shares.agg(F.max("size").alias("_size"), F.round(F.avg("taken")).cast("long").alias("_taken")).where("_taken > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_key"))
-    turns = docs.join(shares, same).withColumn("_words", F.explode(F.expr("transform(sequence(0, div(_taken - 1, _size)), i -> least(_size, _taken - i * _size))")))
-    cut = F.array_join(F.slice(F.split(F.regexp_replace("text", "^" + SPACES, ""), SPACES), 1, F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut)
-    return turns.withColumn("text", text).select(*docs.columns)
+    """The documents of the mix in the order of the schedule, with the columns of ``docs``.
+
+    A document has a row for each time that the schedule comes to it; where its source's last lap
+    ends within it, that row has only the words scheduled, with the white space between them.
+    Documents that the mix does not take, and texts without words, have no row.  Null ids and
+    sources count like any other, and identical rows share evenly what was taken of them.
+    """
+    sized, schedule = mix_schedule(docs, **options)
+    laps = schedule.groupBy("row", "lap").agg(F.min("slot").alias("slot"), F.min("from_word").alias("first"), F.max("to_word").alias("last"))
+    same = F.struct("doc_id", "source", "text_key")
+    copies = sized.groupBy(same.alias("same")).agg(F.count("*").alias("copies"))
+    laps = laps.join(sized.select("row", same.alias("same"), "size"), "row").join(copies, "same")
+    turn, all_turns = F.row_number().over(Window.partitionBy("same").orderBy("slot")), F.count("*").over(Window.partitionBy("same"))
+    laps = laps.withColumn("mine", turn <= F.round(all_turns / F.col("copies"))).where("mine")
+
+    key, lap = unused(docs, "key"), unused(docs, "lap")
+    laps = laps.select(F.col("same").alias(key), F.struct("slot", "first", "last", "size").alias(lap))
+    found = docs.withColumn(key, F.struct("doc_id", "source", F.xxhash64("text").alias("text_key"))).join(laps, key)
+    first, last = F.col(f"{lap}.first"), F.col(f"{lap}.last")
+    words = F.regexp_extract_all("text", F.lit(SPACES[:-1] + "*" + WORD), F.lit(0))
+    cut = F.array_join(F.slice(words, (first + 1).cast("int"), (last - first).cast("int")), "")
+    text = F.when(last - first == F.col(f"{lap}.size"), F.col("text")).otherwise(cut)
+    slot = F.col(f"{lap}.slot")
+    return found.withColumn("text", text).repartitionByRange(slot).sortWithinPartitions(slot).select(*docs.columns)

@@ -30,9 +30,15 @@ ACCEPT = 0.5
 # Characters of a value from which on their counts are scaled down.
 HUGE = 2**64
 
-# name = value, "name": value, name := value, name => value; also name["key"] = value
-PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?(?:\[["']([\w.$-]+)["']\])?[ \t]*(?::=|=>|=(?![=~])|:(?!//|:))[ \t]*""", re.A)
-TERM = re.compile(r""""((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;+(){}\[\]<>]+)""")
+# name = value, "name": value, name := value, name => value; also name["key"] = value, and with a
+# type between: name: str = value, name string = value.  A value may begin in brackets.
+TYPE = r"(?:[ \t]*:[ \t]*|[ \t]+)[A-Za-z_][\w.]{0,40}(?:[\[<][\w.,| \t]{0,40}[\]>])?[ \t]*=(?![=~>])"
+PAIR = re.compile(rf"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*)["']?(?:\[["']([\w.$-]+)["']\])?(?:{TYPE}|[ \t]*(?::=|=>|=(?![=~])|:(?!//|:)))[ \t]*(?:\(\s*)?""", re.A)
+# A value in quotes, or one without, of up to 16 parts joined by colons and equals signs: the
+# assignments that an unbroken run of characters may hold are each read once, not to its end.
+TERM = re.compile(r'''"""((?:[^"\\]|\\.|"(?!""))*)"""|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|((?:[^\s"'`,;+(){}\[\]<>&:=]+[:=]*){1,16})''')
+# Several words joined as names are: in code, such a value refers to something else.
+REFERENCE = re.compile(r"[A-Za-z$]+\d?(?:[_.][A-Za-z$]+\d?)+")
 PLUS = re.compile(r"[ \t]*(?:\+|\.(?=[ \t]*[\"']))[ \t]*")
 
 
@@ -53,14 +59,17 @@ def strength(signs: Counter[str]) -> float:
     return min(1.0, bits / 3.0) * (1.0 if mixed > 1 else 0.4)
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, bool]]]]:
-    """Names with the terms of their values: (text, start, end, quoted)."""
+def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]:
+    """Names with the terms of their values: (text, start, end, kind), where kind is quoted, name
+    (can only refer to something) or plain (a constant's name or a literal)."""
     for pair in PAIR.finditer(text):
         terms, at = [], pair.end()
+        spaced = pair[0].endswith("= ")
         while term := TERM.match(text, at):
             group = term.lastindex
-            terms.append((term[group], term.start(group), term.end(group), group < 3))
             plus = PLUS.match(text, term.end())
+            code = spaced and (terms or plus or REFERENCE.fullmatch(term[group]))
+            terms.append((term[group], term.start(group), term.end(group), "quoted" if group < 4 else "name" if code else "plain"))
             if not plus:
                 break
             at = plus.end()
@@ -80,11 +89,11 @@ def assigned_literals(text: str) -> list[tuple[str, int, int, float]]:
     scores: list[float] = []
     for name, terms in assignments(text):
         spans, constants, signs = [], set(), Counter()
-        for literal, start, end, quoted in terms:
-            if not quoted and literal in latest:
+        for literal, start, end, kind in terms:
+            if kind != "quoted" and literal in latest:
                 constants.add(latest[literal])
                 signs.update(values[latest[literal]][2])
-            else:
+            elif kind != "name":
                 spans.append((start, end))
                 signs.update(literal)
         if sum(signs.values()) > HUGE:  # constants that double again and again: shares are all that matters

@@ -118,6 +118,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     buckets = first.where("node is not null").select("node", F.col("fingerprint").alias("value"), F.explode(F.array(*keys)).alias("bucket"))
     links = map_groups(candidate_groups(buckets, BLOCK), lambda table: linked(table, distance), "a long, b long")
     groups = first.join(components(links), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Saved, so that Spark can split the documents of a very common fingerprint.
+    groups = saved(groups, "simhash-groups")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

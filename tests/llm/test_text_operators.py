@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -236,6 +237,15 @@ def test_mix_reaches_its_targets(spark):
     assert words == 900
 
 
+def test_cut_documents_keep_their_lines(spark):
+    texts = [f"  {prose(i, 3)}\n\n{prose(i + 50, 4)}\t{prose(i + 99, 3)} \n" for i in range(40)]
+    docs = table(spark, texts).union(table(spark, texts[:1]))  # one document twice
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(docs, weights=[1], share=1.37, block_words=7).collect()]
+    cut = [(i, text) for i, text in mixed if text != texts[i]]
+    assert len(cut) <= 2 and all(texts[i].startswith(text) for i, text in cut)
+    assert len(mixed) > 50 and {i for i, _ in mixed} == set(range(40))
+
+
 def test_licenses_by_dice(spark):
     texts = ["x\nReleased under the MIT License.\ny", "released UNDER the  mit licence", "Licensed under the Apache License, Version 2.0", prose(9, 50), None, ""]
     found = {(r.doc_id, r.passage): (r.license, round(r.similarity, 3)) for r in license_scan.license_notices(table(spark, texts)).collect()}
@@ -261,11 +271,58 @@ def test_licenses_inside_longer_passages(spark):
     assert [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
+# Made-up credentials in assignments of several languages.
+ASSIGNED = [
+    'DB_PASSWORD: str = "f9Xq27LmZt41"',
+    'const apiKey: string = "f9Xq27LmZt41"',
+    'const password string = "f9Xq27LmZt41"',
+    'auth: Optional[str] = "f9Xq27LmZt41"',
+    'password = """f9Xq27LmZt41"""',
+    'my_secret = (\n  "f9Xq27LmZt41"\n)',
+    'pwd_part = "f9Xq27LmZt41"\npwd = pwd_part + x',
+]
+
+
+@pytest.mark.parametrize("code", ASSIGNED)
+def test_typed_and_bracketed_assignments(code):
+    found = {code[start:end] for kind, start, end, _ in secret_scan.found_secrets(code) if kind == "literal"}
+    assert found == {"f9Xq27LmZt41"}
+
+
+def test_names_are_no_literals_in_code():
+    assert [s[0] for s in secret_scan.found_secrets("password = compute_md5_of_user")] == ["assign"]
+
+
+def test_base_spans_equal_a_plain_search():
+    draw = random.Random(8)
+    parts = ["token", "PassWD", "api_key", "apikey", "secret", "=", ":", " ", "  ", '"', "'", "abcdefgh", "Zz9/+_.=-", "AKIA", "ABCDEFGHIJKL", "0123456789abcdef", "\n", "é", "ſecret"]
+    rules = {
+        "assign": (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": ("AKIA[A-Z0-9]+", 0, 16),
+        "hex": ("[0-9a-f]+", 0, 32),
+    }
+    for _ in range(400):
+        text = "".join(draw.choice(parts) for _ in range(60))
+        plain = [(m.start(), order, kind, m.end()) for order, (kind, (rule, group, least)) in enumerate(rules.items()) for m in re.finditer(rule, text) if len(m[group]) >= least]
+        found = [(kind, start, end) for kind, start, end, _ in secret_scan.found_secrets(text) if kind != "literal"]
+        assert found == [(kind, start, end) for start, _, kind, end in sorted(plain)]
+
+
+@pytest.mark.parametrize("run", ["a=b&", "ab:", "=a", 'a="', 'a="""', "p_", "\t a"])
+def test_secrets_of_a_very_long_text_take_linear_time(run):
+    def seconds(n):
+        text, start = "token " + run * (n // len(run)), time.process_time()
+        secret_scan.found_secrets(text)
+        return time.process_time() - start
+
+    assert seconds(400_000) < 10 * seconds(50_000) + 3
+
+
 @pytest.mark.parametrize("texts", [[], ODD], ids=["empty", "odd"])
 def test_every_stage_takes_odd_tables(spark, tmp_path, texts):
     spark.createDataFrame([(i, i % 2, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     # Further columns with names that the operators use themselves.
-    docs = table(spark, texts).withColumns({"size": F.lit(1), "node": F.lit("n"), "score": F.lit(0.5)})
+    docs = table(spark, texts).withColumns({name: F.lit(1) for name in ("size", "node", "score", "_id", "_source", "_key", "_size", "key", "lap", "Drops", "group", "row")})
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs, str(tmp_path))
         assert out.count() <= 2 * len(texts) + 1, name
