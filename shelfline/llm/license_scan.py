@@ -10,6 +10,7 @@ Everything is Spark SQL expressions.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from functools import reduce
@@ -57,6 +58,9 @@ TEMPLATES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+# Words of a long passage that are compared at a time.
+STRETCH = 1_000
+
 
 def word_pairs(text: str) -> set[str]:
     """The pairs of neighbouring words of a text in lower case without punctuation."""
@@ -98,13 +102,14 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def pieces(hits: Column, sentences: Column, pairs: Column, ratio: float) -> Column:
+def pieces(hits: Column, pairs: Column, ratio: float) -> Column:
     """Sentences and word windows of a passage, compared with a template of ``pairs`` pairs.
 
-    ``hits`` are the common pairs in order, as (at, no): place in the passage and number in the
-    template; ``sentences`` are the numbers of words of the sentences.  A window begins and ends
-    with a common pair and counts as at least as long as the template.  Returns (weight,
-    similarity, first, last), the best window for each beginning.
+    ``hits`` are the common pairs in order, as (at, no, sentence, inside): place in the passage,
+    number in the template, number of the sentence and how many pairs that has; the last two are
+    null where the pair spans two sentences.  A window begins and ends with a common pair and
+    counts as at least as long as the template.  Returns (weight, similarity, first, last), the
+    best window for each beginning.  Each hit only looks at as many after it as a notice may have.
     """
     most = F.ceil(pairs * ratio).cast("int")
 
@@ -113,19 +118,15 @@ def pieces(hits: Column, sentences: Column, pairs: Column, ratio: float) -> Colu
         similarity = 2 * count / (size + pairs)
         return F.struct((count * similarity).alias("weight"), similarity.alias("similarity"), F.get(inside["at"], F.lit(0)).alias("first"), F.element_at(inside["at"], -1).alias("last"))
 
-    def window(hit: Column, i: Column) -> Column:
+    def beginning(hit: Column, i: Column) -> Column:
         near = F.filter(F.slice(hits, i + 1, most), lambda h: h["at"] < hit["at"] + most)
         ends = lambda near: F.transform(near, lambda end, j: compared(F.slice(near, 1, j + 1), F.greatest(pairs, end["at"] - hit["at"] + 1)))
-        return once(near, lambda near: F.when(F.size(near) >= pairs / ratio, F.array_max(ends(near))))
-
-    begins = F.aggregate(sentences, F.array(F.lit(0)), lambda known, n: F.concat(known, F.array(F.element_at(known, -1) + n)))
-
-    def sentence(n: Column, begin: Column) -> Column:
-        inside = F.filter(hits, lambda h: (h["at"] >= begin) & (h["at"] < begin + n - 1))
-        return once(inside, lambda inside: F.when(F.size(inside) >= pairs / ratio, compared(inside, n - 1)))
+        opens = (hit["inside"] <= most) & ((i == 0) | ~F.get(hits, i - 1)["sentence"].eqNullSafe(hit["sentence"]))
+        sentence = lambda near: F.when(opens, compared(F.filter(near, lambda h: h["sentence"] == hit["sentence"]), hit["inside"]))
+        return once(near, lambda near: F.when(F.size(near) >= pairs / ratio, F.array(F.array_max(ends(near)), sentence(near))))
 
-    whole = F.zip_with(sentences, F.slice(begins, 1, F.size(sentences)), sentence)
-    return F.filter(F.concat(F.transform(hits, window), whole), lambda piece: piece.isNotNull())
+    found = F.flatten(F.filter(F.transform(hits, beginning), lambda both: both.isNotNull()))
+    return F.filter(found, lambda piece: piece.isNotNull())
 
 
 def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) -> DataFrame:
@@ -137,6 +138,10 @@ def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) ->
     sentences and word windows count in the same way, and of those that overlap the one with
     most in common with its template.  A passage has one row for each licence.  Documents
     without a notice, with an empty or null text have no row.  Repeated rows count each.
+
+    Passages of over ``STRETCH`` words are no notices of their own.  Their parts are compared in
+    stretches of that length, each with enough words around it for notices across its ends, so
+    the time grows with the text and one long passage is shared among tasks.
     """
     known = template_pairs(docs.sparkSession, templates)
     ratio = (2 - least) / least + 1e-9  # how many times larger one set of pairs may be, rounding allowed for
@@ -152,23 +157,35 @@ def license_notices(docs: DataFrame, least: float = 0.8, templates=TEMPLATES) ->
     marked = F.regexp_replace(F.lower("text"), r"""[.!?]["')]*\s[^a-z0-9]*""", " S")
     marked = F.trim(F.regexp_replace(marked, "[^a-z0-9S]+", " "), F.lit(" S"))
     pairs = lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat(a, F.lit(" "), b))
-    counts = lambda t: F.transform(F.split(t, " S"), lambda s: F.size(F.split(s, " ")))
-    read = lambda t: F.struct(once(F.split(F.replace(t, F.lit("S"), F.lit("")), " "), pairs).alias("found"), counts(t).alias("sentences"))
+    words = lambda t: F.split(F.replace(t, F.lit("S"), F.lit("")), " ")
+    # For each pair its sentence and the number of pairs there; nulls for the pair at its end.
+    place = lambda no, n: F.struct(no.alias("sentence"), n.alias("inside"))
+    across = F.array(place(F.lit(None).cast("int"), F.lit(None).cast("int")))
+    sentence = lambda s, no: once(F.size(F.split(s, " ")) - 1, lambda n: F.concat(F.array_repeat(place(no, n), n), across))
+    places = lambda t: F.flatten(F.transform(F.split(t, " S"), sentence))
+    read = lambda t: F.struct(once(words(t), pairs).alias("found"), places(t).alias("places"))
     # Exploded from an array of one, as Spark would work out a plain column anew in every filter on it.
     found = found.select("row", "doc_id", "passage", F.explode(F.transform(F.array(marked), read)).alias("read")).select("row", "doc_id", "passage", "read.*")
-    found = found.where(F.size("found") >= min(sizes) / ratio).withColumn("size", F.size(F.array_distinct("found")))
-
-    common = found.select("row", "doc_id", "passage", "size", "sentences", F.posexplode("found").alias("at", "pair")).join(F.broadcast(known), "pair")
-    common = common.groupBy("row", "doc_id", "passage", "template", "license", "pairs").agg(F.first("size").alias("size"), F.first("sentences").alias("sentences"), F.sort_array(F.collect_list(F.struct("at", "no"))).alias("hits"))
+    found = found.where(F.size("found") >= min(sizes) / ratio).withColumns({"size": F.size(F.array_distinct("found")), "short": F.size("found") < STRETCH})
+
+    placed = F.slice("places", F.lit(1), F.size("found"))
+    common = found.select("row", "doc_id", "passage", "size", "short", F.posexplode(F.arrays_zip(F.col("found").alias("pair"), placed.alias("place"))).alias("at", "hit"))
+    common = common.select("row", "doc_id", "passage", "size", "short", "at", "hit.pair", "hit.place.*").join(F.broadcast(known), "pair")
+    around = 2 * math.ceil(max(sizes) * ratio)
+    stretch = lambda at: F.floor(at / STRETCH).cast("int")
+    stretches = F.when(F.col("short"), F.array(F.lit(0))).otherwise(F.sequence(stretch(F.greatest(F.lit(0), F.col("at") - around)), stretch(F.col("at") + around)))
+    common = common.withColumn("stretch", F.explode(stretches))
+    common = common.groupBy("row", "doc_id", "passage", "short", "stretch", "template", "license", "pairs").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("at", "no", "sentence", "inside"))).alias("hits"))
     common = common.withColumn("count", F.size(F.array_distinct("hits.no"))).where(F.col("count") >= F.col("pairs") / ratio)
 
     similarity = 2 * F.col("count") / (F.col("size") + F.col("pairs"))
     passage = F.struct(F.lit(True).alias("whole"), similarity.alias("weight"), similarity.alias("similarity"), F.get("hits.at", F.lit(0)).alias("first"), F.element_at("hits.at", -1).alias("last"))
-    parts = F.transform(pieces(F.col("hits"), F.col("sentences"), F.col("pairs"), ratio), lambda p: F.struct(F.lit(False).alias("whole"), p["weight"], p["similarity"], p["first"], p["last"]))
-    alike = common.select("row", "doc_id", "passage", "license", F.explode(F.concat(F.array(passage), parts)).alias("piece")).where(F.col("piece.similarity") >= least)
+    parts = F.transform(pieces(F.col("hits"), F.col("pairs"), ratio), lambda p: F.struct(F.lit(False).alias("whole"), p["weight"], p["similarity"], p["first"], p["last"]))
+    alike = common.select("row", "doc_id", "passage", "short", "stretch", "license", F.explode(F.concat(F.filter(F.array(passage), lambda _: F.col("short")), parts)).alias("piece")).where(F.col("piece.similarity") >= least)
     ranked = F.struct((~F.col("piece.whole")).alias("part"), (-F.col("piece.weight")).alias("weight"), "license", "piece.similarity", "piece.first", "piece.last")
-    best = alike.groupBy("row", "doc_id", "passage").agg(F.sort_array(F.collect_set(ranked)).alias("ranked"))
+    best = alike.groupBy("row", "doc_id", "passage", "short", "stretch").agg(F.sort_array(F.collect_set(ranked)).alias("ranked"))
     apart = lambda kept, p: ~F.exists(kept, lambda k: (k["first"] <= p["last"]) & (p["first"] <= k["last"]))
     kept = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, p: F.when(apart(kept, p), F.concat(kept, F.array(p))).otherwise(kept))
-    best = best.select("row", "doc_id", "passage", F.explode(kept).alias("piece"))
+    best = best.select("row", "doc_id", "passage", "short", "stretch", F.explode(kept).alias("piece"))
+    best = best.where(F.col("short") | (stretch(F.col("piece.first")) == F.col("stretch")))
     return best.groupBy("row", "doc_id", "passage", "piece.license").agg(F.max("piece.similarity").alias("similarity")).drop("row")

@@ -5,7 +5,7 @@ model over measures of the text's form minimises the non-negative unbiased risk
 loss, for which the means and second moments of both sets are enough: one pass over the whole
 corpus, whatever its size, gives the exact risk of any model.  The share of good texts in the
 corpus (the class prior) is estimated from how often scores as high as the best ones occur in
-either set.
+either set, and decides with the scores of both sets how likely a text is good.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from shelfline.operators.layout import saved
 
 MEASURES = 14
-BINS = 200
+# Linear scores are counted between -SPAN and SPAN, in so many bins for each unit.
+SPAN, BINS = 3.0, 200
+CENTRES = (np.arange(round(2 * SPAN * BINS) + 1) + 0.5) / BINS - SPAN
 # Words among which repeats count, as longer texts repeat more words anyway.
 STRETCH = 1_000
 
@@ -152,57 +154,67 @@ def measured(docs: DataFrame) -> DataFrame:
     return saved(docs.select("doc_id", text_measures(F.col("text")).alias("x")), "measures")
 
 
-def class_prior(positive: DataFrame, unlabelled: DataFrame, weights, least: float = 0.1) -> float:
-    """Estimated share of positives among the unlabelled.
+def score_shares(rows: DataFrame, weights) -> np.ndarray:
+    """Shares of the rows whose linear score lies in each of the bins between -SPAN and SPAN."""
+    place = F.floor(F.greatest(F.lit(-SPAN), F.least(F.lit(SPAN), linear(F.col("x"), weights))) * BINS).cast("int")
+    counts = np.zeros(len(CENTRES))
+    for at, n in rows.groupBy(place.alias("at")).count().collect():
+        counts[at + round(SPAN * BINS)] = n
+    return counts / max(1, counts.sum())
+
+
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.1) -> float:
+    """Estimated share of positives among the unlabelled, from the :func:`score_shares` of both.
 
     Above any score, the unlabelled hold at least the prior times the positives' share, and
     nearly that where hardly any negatives score so high.  So the estimate is the lowest
     ratio over all scores that at least ``least`` of the positives exceed.
     """
-    place = F.floor(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), linear(F.col("x"), weights))) * BINS).cast("int")
-    counts = np.zeros((2, 2 * BINS + 1))
-    for k, rows in enumerate((positive, unlabelled)):
-        for at, n in rows.groupBy(place.alias("at")).count().collect():
-            counts[k, at + BINS] = n
-    above = counts[:, ::-1].cumsum(axis=1) / counts.sum(axis=1, keepdims=True)
+    above = np.stack([positive, unlabelled])[:, ::-1].cumsum(axis=1)
     enough = above[0] >= least
     return float(min(0.99, (above[1][enough] / above[0][enough]).min()))
 
 
-def train(texts: DataFrame, labels: DataFrame, calibration_rows: int = 200_000) -> QualityModel:
+def train(texts: DataFrame, labels: DataFrame, prior: float | None = None) -> QualityModel:
     """Fit a model to ``texts`` (doc_id, x; see :func:`measured`) and ``labels`` (doc_id,
     quality), where quality 1 marks trusted good texts.
 
-    All texts count as unlabelled and all trusted ones as positives.  Labels of 0 only help
-    to turn scores into probabilities, a logistic curve fitted to at most
-    ``calibration_rows`` labelled rows.  Null labels are ignored.  Without positives every
-    text scores 0.5.
+    All texts count as unlabelled and all trusted ones as positives; other labels and nulls
+    are ignored.  ``prior`` is the share of good texts, estimated where it is not given.
+    Without positives every text scores 0.5.
     """
-    labelled = saved(texts.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id").select("x", "quality", F.xxhash64("doc_id").alias("order")), "labelled")
-    positive = labelled.where("quality = 1")
+    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    positive = saved(texts.join(trusted, "doc_id", "left_semi").select("x"), "trusted")
     n, p = moments(positive)
     if not n:
         return QualityModel((0.0,) * MEASURES, 0.5, 0.0, 0.0)
     _, u = moments(texts)
-    prior = class_prior(positive, texts, fitted(p, u, 0.5))
+    if prior is None:
+        first = fitted(p, u, 0.5)
+        prior = class_prior(score_shares(positive, first), score_shares(texts, first))
     weights = fitted(p, u, prior)
-    sample = labelled.orderBy("order").limit(calibration_rows).select(linear(F.col("x"), weights).alias("g"), "quality").toPandas()
-    scale, shift = logistic(sample["g"].to_numpy(), sample["quality"].to_numpy(float))
+    scale, shift = probability_curve(score_shares(positive, weights), score_shares(texts, weights), prior)
     return QualityModel(tuple(map(float, weights)), prior, scale, shift)
 
 
-def logistic(g: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Scale and shift of the logistic curve that fits labels best; a fixed curve through the
-    model's own boundary where there is one kind of label only."""
-    if len(np.unique(y)) < 2:
-        return 4.0, 0.0
-    x = np.stack([g, np.ones_like(g)], axis=1)
-    w = np.array([1.0, 0.0])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        step = np.linalg.solve(hessian, x.T @ (y - p) - 1e-3 * w)
-        w = w + np.clip(step, -5, 5)
+def probability_curve(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, float]:
+    """Scale and shift of the logistic curve that turns linear scores into probabilities.
+
+    It minimises the unbiased risk with logistic loss, prior * P[-z] + U[log(1 + exp(z))] for
+    z = scale * g + shift, over the :func:`score_shares` of positives (P) and unlabelled (U).
+    At the minimum the mean probability of all texts is the prior.
+    """
+    x = np.stack([CENTRES, np.ones_like(CENTRES)], axis=1)
+    ridge = np.diag([1e-5, 1e-9])
+    risk = lambda w: unlabelled @ np.logaddexp(0, x @ w) - prior * positive @ (x @ w) + w @ ridge @ w / 2
+    w = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = x.T @ (unlabelled * p - prior * positive) + ridge @ w
+        step = np.linalg.solve((x * (unlabelled * p * (1 - p))[:, None]).T @ x + ridge, slope)
+        while risk(w - step) > risk(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
         if np.abs(step).max() < 1e-6:
             break
     return float(w[0]), float(w[1])
@@ -214,6 +226,7 @@ def scored(texts: DataFrame, model: QualityModel, accept: float = 0.3) -> DataFr
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
-    """``docs`` without the documents whose text scores under ``accept``."""
+    """``docs`` without the documents whose text scores under ``accept``; null and empty texts
+    are scored like any other."""
     model = train(measured(docs), labels)
     return docs.where(model.score(text_measures(F.col("text"))) >= accept)

@@ -92,6 +92,12 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_class_prior_decides_on_quality(spark, sf001):
+    texts, labels = quality.measured(spark.read.parquet(f"{sf001}/documents.parquet")), spark.read.parquet(f"{sf001}/labels.parquet")
+    accepted = [quality.scored(texts, quality.train(texts, labels.where("quality = 1"), prior), accept=0.5).agg(F.avg("predicted")).first()[0] for prior in (0.2, 0.4, 0.6)]
+    assert accepted[0] < accepted[1] < accepted[2]
+
+
 def test_word_variety_covers_the_whole_text():
     fresh = [f"w{i}" for i in range(2_500)]
     assert quality.variety(fresh[:10]) == quality.variety(fresh[:1_000]) == quality.variety(fresh) == 1
@@ -271,6 +277,15 @@ def test_licenses_inside_longer_passages(spark):
     assert [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
+def test_licenses_of_very_long_passages(spark):
+    notice = "Released under the MIT License."
+    inside = f"{prose(19, 996)} {notice} {prose(20, 3_000)}. Licensed under CC BY-SA 4.0. {prose(21, 500)}"
+    start = time.monotonic()
+    rows = license_scan.license_notices(table(spark, [f"{notice} " * 31_250, inside, "under the license " * 50_000])).collect()
+    assert {(r.doc_id, r.license, r.similarity) for r in rows} == {(0, "MIT", 1.0), (1, "MIT", 1.0), (1, "CC-BY-SA-4.0", 1.0)}
+    assert time.monotonic() - start < 90
+
+
 # Made-up credentials in assignments of several languages.
 ASSIGNED = [
     'DB_PASSWORD: str = "f9Xq27LmZt41"',
