@@ -28,6 +28,8 @@ CACHED = 200_000
 SLICE = 1 << 21
 # Characters of a text that are split into words at a time.
 CHUNK = 1 << 16
+# Places tried for a cut in a run without white space.
+TRIED = 1_000
 # Tokens turned into text at a time.
 DECODED = 4096
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -86,8 +88,11 @@ class Merges(dict):
                 ranks[i] = rank((ids[i], ids[i + 1]), none)
         return ids
 
-    def stable(self, ids: list[int]) -> Iterator[list[int]]:
-        """The tokens of a word, handed out as soon as no later symbol can change them."""
+    def stable(self, ids: list[int], more: bool = False) -> Iterator[list[int]]:
+        """The tokens of a word, handed out as soon as no later symbol can change them.
+
+        With ``more`` symbols to come, ``ids`` keeps those that are still open.
+        """
         start = 0
         while len(ids) - start > self.window:
             at, out = 0, []
@@ -98,7 +103,9 @@ class Merges(dict):
                 out.append(token)
             start += at
             yield out
-        yield self.merged(ids[start:])
+        del ids[:start]
+        if not more:
+            yield self.merged(ids)
 
     def __missing__(self, word: str) -> bytes:
         raw = word.encode()
@@ -111,6 +118,24 @@ class Merges(dict):
         return tokens
 
 
+class LongWord:
+    """A word that arrives in parts.  Its tokens go out, as bytes of int32, once they are stable."""
+
+    def __init__(self, merges: Merges) -> None:
+        self.merges, self.ids, self.last = merges, [], None
+
+    def add(self, part: str) -> bytes:
+        # The last symbol waits, as it has a form of its own where the word ends.
+        raw = part.encode() if self.last is None else bytes([self.last]) + part.encode()
+        self.ids += [self.merges.inner[b] for b in raw[:-1]]
+        self.last = raw[-1]
+        return b"".join(array("i", some).tobytes() for some in self.merges.stable(self.ids, more=True))
+
+    def end(self) -> bytes:
+        ids = [*self.ids, self.merges.final[self.last]]
+        return b"".join(array("i", some).tobytes() for some in self.merges.stable(ids))
+
+
 class Runs(dict):
     """Runs between white space to the bytes of their token ids; remembers the latest runs."""
 
@@ -135,6 +160,7 @@ class Tokenizer:
         self.merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in config["added_tokens"]}
         self.mark = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.around = max([8, *map(len, self.special)])  # characters that decide on a cut
         steps = config["normalizer"] or {}
         self.normalizers = {s["type"] for s in steps.get("normalizers", [steps] if steps else [])}
         steps = config["pre_tokenizer"]
@@ -151,16 +177,59 @@ class Tokenizer:
         """Token ids, as bytes of int32, of a text that arrives in chunks.
 
         Words end at white space at the latest, so what follows the last white space waits
-        for the next chunk.
+        for the next chunk.  A chunk without white space is cut elsewhere, through a word if
+        need be, so that no more than a few chunks wait however long a word is.
         """
-        waiting = ""
+        waiting, word = "", None
         for chunk in chunks:
             waiting += chunk
-            cut = max(waiting.rfind(" "), waiting.rfind("\n")) + 1
-            if cut:
+            cut, through = max(waiting.rfind(" "), waiting.rfind("\n")) + 1, False
+            if not cut and len(waiting) >= CHUNK:
+                cut, through = self.cut_inside(waiting)
+            if not cut:
+                continue
+            if word or through:
+                tokens, word = self.encode_part(waiting[:cut], word, through)
+                yield tokens
+            else:
                 yield self.encode_run(waiting[:cut])
-                waiting = waiting[cut:]
-        yield self.encode_run(waiting)
+            waiting = waiting[cut:]
+        yield self.encode_part(waiting, word, False)[0] if word else self.encode_run(waiting)
+
+    def cut_inside(self, run: str) -> tuple[int, bool]:
+        """A place near the end of a long run where it can be cut, and whether a word goes on
+        there; 0 if there is none yet.
+
+        The characters around the place decide: they hold no special token, don't combine
+        across it, and have no apostrophe, by which English endings become words of their own,
+        unless they are all one word.
+        """
+        for cut in range(len(run) - self.around, max(self.around, len(run) - TRIED), -1):
+            before, after = run[cut - self.around : cut], run[cut : cut + self.around]
+            whole, left, right = map(self.normalized, (before + after, before, after))
+            if len(whole) != 1 or whole != ["".join(left + right)] or self.mark and self.mark.search(before + after):
+                continue
+            ends = [m.end() for m in self.words.finditer(whole[0])]
+            if "'" not in whole[0] or len(ends) == 1:
+                return cut, len(left[0]) not in ends
+        return 0, False
+
+    def encode_part(self, text: str, word: LongWord | None, through: bool) -> tuple[bytes, LongWord | None]:
+        """Tokens of a text that begins inside ``word``, if given, and ends inside a word if
+        ``through``; that word comes back, to be gone on with."""
+        parts, out = self.mark.split(text) if self.mark else [text], []
+        words = [w for i, p in enumerate(parts) for w in ([self.special[p]] if i % 2 else [w for run in self.normalized(p) for w in self.words.findall(run)])]
+        if word:
+            out.append(word.add(words.pop(0)))
+            if through and not words:
+                return out[0], word
+            out.append(word.end())
+        last = words.pop() if through else None
+        out += [w if isinstance(w, bytes) else self.merges[w] for w in words]
+        if through:
+            word = LongWord(self.merges)
+            out.append(word.add(last))
+        return b"".join(out), word if through else None
 
     def encode_run(self, text: str) -> bytes:
         parts = self.mark.split(text) if self.mark and "<" in text else [text]

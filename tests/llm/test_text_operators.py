@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -214,6 +215,36 @@ def test_tokens_match_the_library(name):
         assert "".join(mine.decode(ids)) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_words_longer_than_a_chunk(monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK", 100)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    theirs = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        mine = bpe.Tokenizer(file.read())
+    draw = random.Random(9)
+    kinds = ["aeinrst", "=", "!'", "'", "0123456789", "a=1&", "'sl", "\u1112\u1161\u11ab", "e\u0301", "İΣa", "漢字かな", "\t.a", "\U0001f600é"]
+    texts = ["".join(draw.choice(k) for _ in range(n)) for k in kinds for n in (99, 100, 101, 1_000, 1_237)]
+    texts += ["".join("".join(draw.choice(draw.choice(kinds)) for _ in range(9)) + draw.choice(["", "x" * 150, "<|endoftext|>", " ", "-" * 90]) for _ in range(40)) for _ in range(200)]
+    for text in texts:
+        ids = np.frombuffer(b"".join(mine.encode(bpe.chunks(text))), np.int32).tolist()
+        assert ids == theirs.encode(text, add_special_tokens=False).ids, text
+
+
+def test_memory_does_not_grow_with_a_word():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        mine = bpe.Tokenizer(file.read())
+
+    def peak(chunks):
+        tracemalloc.start()
+        for _ in mine.encode("stream" * 10_000 for _ in range(chunks)):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(12) < 1.2 * peak(3)
+
+
 def test_simhash_matches_brute_force(spark):
     base = prose(8, 300).split()
     texts = ODD + [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 300, 15)]
