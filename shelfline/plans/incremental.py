@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import lookup_join
 from ..operators.merge import latest_per_key, merged_labels, read_latest, upsert_latest
-from ..operators.sizing import BROADCAST_ROW_LIMIT
 from ..schema import REPORT_KEY, SALES_COLUMNS
 from ..sources import files
 from ..sources.tables import sales
@@ -19,36 +18,44 @@ from ..workspace import fresh_dir, path_exists, remove_own
 LATEST_FIRST = ["reported_at", "load_id", "sales"]
 
 
-def latest_order() -> list[Column]:
+def latest_order() -> list[str]:
     """Which report of a key is the latest: greatest ``reported_at``, then ``load_id``,
     then ``sales``, then the remaining columns in table order (NULL lowest at every
     step), so the choice is the same on every run."""
     rest = [c for c in SALES_COLUMNS if c not in LATEST_FIRST and c not in REPORT_KEY]
-    return [F.col(c) for c in LATEST_FIRST + rest]
+    return LATEST_FIRST + rest
 
 
-def load_batches(df: DataFrame, period: str = "quarter") -> DataFrame:
-    """``(load_id, batch)``: each load assigned to the reporting period (``date_trunc``
-    unit) of its earliest ``reported_at``, so batches in time order apply loads in the
-    order they arrived.  One row per load (partially aggregated)."""
-    start = F.date_trunc(period, F.min("reported_at"))
-    # Sortable and safe as a folder name (no colons or blanks).
-    return df.groupBy("load_id").agg(F.date_format(start, "yyyyMMdd'T'HHmmss").alias("batch"))
+def load_starts(df: DataFrame, period: str, name: str) -> DataFrame:
+    """``df`` with ``name``, the start of the period (``date_trunc`` unit) in which the row's load
+    arrived: that of the load's earliest ``reported_at``.
+
+    Most loads lie within one period, where each row tells it.  Only the few that don't are
+    joined, so the rows need no shuffle.
+    """
+    own = F.date_trunc(period, "reported_at")
+    loads = df.groupBy("load_id").agg(F.min(own).alias(name), F.max(own).alias("_last"), F.count_if(own.isNull()).alias("_unknown"))
+    split = loads.where((F.col(name) < F.col("_last")) | (F.col("_unknown") > 0))
+    rows = df.where("load_id is not null")
+    found = lookup_join(rows, split, ["load_id"], ["load_id"], [name])
+    return found.withColumn(name, F.coalesce(name, own))
 
 
 def staged_batches(spark: SparkSession, df: DataFrame, folder: str, period: str, limit: int | None = None) -> list[str]:
     """Write the rows once to ``folder``, a sub-folder ``batch=<name>`` for each reporting
-    period, and return the names in time order (one per period, so a short list).
+    period, and return the names in time order (one per period, so a short list).  A load
+    belongs to the period of its earliest ``reported_at``, so loads keep their order.
 
     With ``limit`` only the loads of the first periods are written.
     """
-    tags = load_batches(df, period)
-    names = sorted(r[0] for r in tags.select("batch").distinct().collect())[:limit]
-    tagged = df.join(broadcast_if_small(tags, BROADCAST_ROW_LIMIT), on="load_id", how="inner")
+    # Sortable and safe as a folder name (no colons or blanks).
+    tagged = load_starts(df, period, "batch").withColumn("batch", F.date_format("batch", "yyyyMMdd'T'HHmmss"))
+    names = sorted(r[0] for r in tagged.select("batch").distinct().collect())[:limit]
     if limit is not None:
         tagged = tagged.where(F.col("batch").isin(names))
     if names:
-        files.write_partitioned(tagged.select(*df.columns, "batch"), folder, ["batch"])
+        # There are few periods, so each task may write its own file for each.
+        files.write_partitioned(tagged.select(*df.columns, "batch"), folder, ["batch"], rebalance=False)
     return names
 
 

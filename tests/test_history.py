@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from shelfline.operators.merge import current_versions, read_latest
+from shelfline.operators.merge import current_versions, read_latest, upsert_latest
 from shelfline.operators.running import total_before
 from shelfline.plans import events, facts, incremental
 from shelfline.schema import REPORT_KEY
@@ -47,6 +47,36 @@ def test_merged_months_stay_readable(spark, odd, tmp_path):
     assert read("2024-02-99").count() == read("2024-02").count() > read("2024-01").count() > 0
 
 
+def test_small_merges_write_their_own_rows_alone(spark, tmp_path):
+    target, kind = str(tmp_path / "table"), "id int, week string, version int, note string"
+    merge_rows = lambda rows, label: upsert_latest(spark, target, spark.createDataFrame(rows, kind), ["id", "week"], ["version"], "week", label)
+    expected, schema = {(i, w): (1, None) for i in range(40) for w in ("a", None)}, spark.createDataFrame([], kind).schema
+    merge_rows([(i, w, v, n) for (i, w), (v, n) in expected.items()], "00")
+    states, draw = {"00": {k: v for k, (v, _) in expected.items()}}, random.Random(7)
+    for step in range(1, 20):
+        rows = [(draw.randint(0, 50), draw.choice(["a", None]), draw.randint(0, 9), f"{step}") for _ in range(3)]
+        for i, w, v, n in rows:
+            expected[i, w] = max(expected.get((i, w), (-1, "")), (v, n), key=lambda r: r[0])
+        merge_rows(rows, f"{step:02}")
+        states[f"{step:02}"] = {k: v for k, (v, _) in expected.items()}
+    for label in ("00", "03", "19"):
+        read = read_latest(spark, target, schema, "week", label).collect()
+        assert {(r.id, r.week): r.version for r in read} == states[label] and len(read) == len(states[label])
+    assert spark.read.schema(schema).parquet(f"{target}/data").count() < 80 + 57 + 4 * 60  # not 20 times the table
+
+
+def test_a_load_arrives_with_its_first_report(spark):
+    rows = [(1, hours(0)), (1, hours(24 * 7)), (2, hours(24 * 7)), (3, None), (3, hours(0))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = incremental.load_starts(spark.createDataFrame(rows, "load_id long, reported_at timestamp_ntz"), "week", "start")
+        assert sorted((r.load_id, r.start.day) for r in found.collect()) == [(1, 26), (1, 26), (2, 4), (3, 26), (3, 26)]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_changes_rebuild_the_merged_table(spark, odd):
     table = {}
     for r in incremental.sales_change_feed(spark, odd).orderBy("version_month").collect():
