@@ -298,6 +298,18 @@ def test_append_new_rows_is_idempotent(spark, tmp_path):
     assert len(got) == 4
 
 
+def test_append_compares_only_rows_in_range(spark, tmp_path, monkeypatch):
+    from shelfline.streaming import jobs
+
+    compared = []
+    monkeypatch.setattr(jobs, "broadcast_if_small", lambda stored, limit: compared.append(stored.count()) or stored)
+    rows = lambda first, last: spark.range(first, last).selectExpr("'a' AS week_start", "'o' AS outlet_id", "timestamp_seconds(id) AS at")
+    for first, last in ((0, 100), (98, 150), (150, 200)):
+        jobs.append_new_rows(spark, rows(first, last), str(tmp_path / "append"))
+    assert compared == [2, 0]
+    assert spark.read.parquet(str(tmp_path / "append")).count() == 200
+
+
 def test_skew_join_salts_only_hot_keys(spark):
     rows = [(1 if i % 10 else 2 + i % 7, i) for i in range(2000)]
     left = spark.createDataFrame(rows, "k bigint, id bigint")
