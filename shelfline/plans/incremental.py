@@ -104,7 +104,7 @@ def merge_months(spark: SparkSession, df: DataFrame, target: str) -> None:
     after the other, each labelled like ``2023-12``.  Months merged before are left alone, so
     every version stays as it is."""
     staging = fresh_dir(spark, "months")
-    files.write_partitioned(df.withColumn("month", F.date_format("reported_at", "yyyy-MM")), staging, ["month"])
+    files.write_partitioned(df.withColumn("month", F.date_format("reported_at", "yyyy-MM")), staging, ["month"], rebalance=False)
     months = {r[0] for r in spark.read.schema("month string").parquet(staging).distinct().collect()}
     for month in sorted(months - merged_labels(spark, target)):
         batch = spark.read.schema(df.schema).parquet(f"{staging}/month={month}")
