@@ -52,7 +52,8 @@ def consolidated(
     saved = files.read_parquet_merged(spark, flat)
 
     published = f"{target}/published"
-    files.write_partitioned(saved, published, ["outlet_type"])
+    # There are few outlet types, so each task may write its own file for each.
+    files.write_partitioned(saved, published, ["outlet_type"], rebalance=False)
     out = spark.read.schema(saved.schema).parquet(published).select(*saved.columns)
     report("sales_consolidated_job", metrics)
     return out, metrics

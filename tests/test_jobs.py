@@ -171,6 +171,18 @@ def test_consolidated_job(spark, odd, tmp_path):
     assert_same_rows(again, rows)
 
 
+def test_publishing_the_consolidated_job_needs_no_shuffle(spark, sf0001, tmp_path, monkeypatch):
+    write, shuffled = consolidated.files.write_partitioned, []
+
+    def watched(df, path, by, dynamic=False, rebalance=True):
+        shuffled.append(rebalance or "Exchange" in df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, by, dynamic, rebalance)
+
+    monkeypatch.setattr(consolidated.files, "write_partitioned", watched)
+    assert consolidated.sales_consolidated_job(spark, sf0001, target=str(tmp_path / "job")).count() > 0
+    assert shuffled == [False]
+
+
 def test_upsert_is_idempotent(spark, odd, tmp_path):
     target = str(tmp_path / "latest")
     first = incremental.latest_report_upsert(spark, odd, target=target).collect()
