@@ -25,8 +25,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 5
 # Lines per block of a large candidate group.
 BLOCK = 500
-# Characters hashed at a time.
-CHUNK = 1 << 20
+# Characters hashed at a time: few enough for their hashes to stay in a processor's cache.
+CHUNK = 1 << 18
 
 _draw = np.random.RandomState(7)
 FACTORS = _draw.randint(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -59,8 +59,11 @@ def band_keys(lines: list[str]) -> np.ndarray:
     if cuts[-1] >= count:
         cuts = cuts[:-1]
     keys = np.zeros((len(lines), BANDS), np.uint64)
+    drawn = np.empty_like(hashes)
     for k in range(BANDS * ROWS):
-        least = np.minimum.reduceat(hashes * FACTORS[k] + SHIFTS[k], cuts)[::2]
+        np.multiply(hashes, FACTORS[k], out=drawn)
+        drawn += SHIFTS[k]
+        least = np.minimum.reduceat(drawn, cuts)[::2]
         keys[:, k // ROWS] = (keys[:, k // ROWS] + least) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(k // ROWS)
     return keys.view(np.int64)
 
@@ -138,8 +141,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     buckets = seen.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
     groups = saved(candidate_groups(buckets, BLOCK), "line-groups")
-    wanted = groups.select("node").distinct().join(first, "node").select("first.*", F.col("node").alias("_node"))
-    texts = saved(lines.join(wanted, PLACE).select("node", "line"), "line-texts")
+    wanted = groups.select("node").distinct().join(first, "node").select("first.*", "node")
+    texts = saved(lines.drop("node").join(wanted, PLACE).select("node", "line"), "line-texts")
     links = map_groups(groups.join(texts, "node").select("group", "near", "node", "line"), alike, "a long, b long", by="near")
 
     joined = components(links)
